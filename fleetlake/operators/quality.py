@@ -161,3 +161,44 @@ def enforce_gate(gate: DataFrame) -> None:
     failed = [r["dataset_name"] for r in gate.where(~F.col("passed")).select("dataset_name").collect()]
     if failed:
         raise RejectRateExceeded(f"reject rate above the limit for: {', '.join(sorted(failed))}")
+
+
+def reject_reason_breakdown(
+    telemetry: DataFrame, service_visits: DataFrame, vehicles: DataFrame, dealers: DataFrame
+) -> DataFrame:
+    """Rejected records per business date, dataset and reason, for every telemetry batch date.
+
+    The three dated feeds are tagged for all dates at once (their duplicate
+    windows are partitioned by business date). The dealer list is read by every
+    run, so its per-reason counts (at most one row per reason) are attached to
+    each date as a scalar array rather than joined.
+    """
+    dated = [
+        (TELEMETRY, tag_telemetry(telemetry)),
+        (SERVICE_EVENTS, tag_service_events(service_visits)),
+        (VEHICLES, tag_vehicles(vehicles)),
+    ]
+    dates = telemetry.select("business_date").distinct()
+    parts = []
+    for name, tagged in dated:
+        parts.append(
+            tagged.where(F.col("reject_reason").isNotNull())
+            .join(dates, "business_date", "left_semi")
+            .groupBy("business_date", "reject_reason")
+            .agg(F.count(F.lit(1)).alias("reject_count"))
+            .withColumn("dataset_name", F.lit(name))
+        )
+    dealer_counts = (
+        tag_dealers(dealers)
+        .where(F.col("reject_reason").isNotNull())
+        .groupBy("reject_reason")
+        .agg(F.count(F.lit(1)).alias("reject_count"))
+        .select(F.collect_list(F.struct("reject_reason", "reject_count")).alias("r"))
+        .scalar()
+    )
+    per_date_dealers = dates.select("business_date", F.inline(dealer_counts)).withColumn("dataset_name", F.lit(DEALERS))
+    parts.append(per_date_dealers)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("business_date", "dataset_name", "reject_reason", F.col("reject_count").cast("bigint"))
