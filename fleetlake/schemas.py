@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class TableSpec:
 
 def all_text(*names: str) -> StructType:
     """A schema of text columns, for raw feeds read as received."""
-    return StructType([StructField(n, "string") for n in names])
+    return StructType([StructField(n, StringType()) for n in names])
 
 
 # Raw feeds, as received: every field is text.
