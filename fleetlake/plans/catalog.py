@@ -181,7 +181,8 @@ def reconcile_row_counts(staging: DataFrame, target: DataFrame, table_name: str,
 def quality_report_latest_first(report: DataFrame, business_date: str) -> DataFrame:
     """One date's published quality report, newest run first."""
     d = check_business_date(business_date)
-    return report.where(F.col("business_date") == F.lit(d)).orderBy(
+    cols = ["dataset_name", "metric_name", "metric_value", "status", "business_date", "pipeline_run_id", "reported_at"]
+    return report.where(F.col("business_date") == F.lit(d)).select(*cols).orderBy(
         F.col("reported_at").desc_nulls_last(), F.col("dataset_name").asc_nulls_last(), F.col("metric_name").asc_nulls_last()
     )
 

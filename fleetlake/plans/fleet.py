@@ -161,3 +161,30 @@ def stale_registered_partitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def storage_layout_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return partitions.storage_layout_anomalies(spark, _feeds(spark, folder).storage_listing)
+
+
+# --- codes and models -----------------------------------------------------------
+
+
+def dtc_cooccurrence_groups(spark: SparkSession, folder: str, min_support: int = 3) -> DataFrame:
+    from fleetlake.operators.codes import dtc_cooccurrence_groups as groups
+
+    return groups(fleet_readings(spark, folder), min_support)
+
+
+def sensor_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlake.operators.models import sensor_anomaly_scores as scores
+
+    return scores(fleet_readings(spark, folder), _models(spark, folder))
+
+
+def next_day_critical_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlake.operators.models import next_day_critical_risk
+
+    return next_day_critical_risk(fleet_readings(spark, folder))
+
+
+def fleet_usage_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    from fleetlake.operators.models import fleet_usage_clusters as clusters
+
+    return clusters(fleet_readings(spark, folder), _models(spark, folder), k)
