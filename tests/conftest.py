@@ -46,3 +46,13 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def any_small_dir(request) -> str:
+    return os.path.join(data_root(), request.param)

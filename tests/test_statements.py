@@ -23,7 +23,9 @@ def test_clean_telemetry_statement(spark, medium_dir):
 
     sql = (Path(vehicle_health.__file__).parent / "clean_telemetry.sql").read_text()
     cols, expected = duckdb_rows(sql, medium_dir)
-    got = rows_of_spark(vehicle_health.clean_telemetry(spark, medium_dir).select(*cols))
+    df = vehicle_health.clean_telemetry(spark, medium_dir)
+    assert df.columns == cols
+    got = rows_of_spark(df)
     assert got == expected
 
 
