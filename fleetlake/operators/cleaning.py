@@ -132,6 +132,9 @@ def tag_telemetry(raw: DataFrame) -> DataFrame:
     tagged = typed.withColumn("reject_reason", first_failure(rules)).withColumn(
         "event_date", utc_date("event_timestamp")
     )
+    # One shuffle on the reading key serves both the per-batch duplicate window
+    # and any later window or aggregation on the key (e.g. across batches).
+    tagged = tagged.repartition(*TELEMETRY_KEY)
     tagged = _mark_duplicates(
         tagged,
         ["business_date", *TELEMETRY_KEY],
@@ -189,7 +192,7 @@ def tag_service_events(raw: DataFrame) -> DataFrame:
         .withColumn("service_duration_hours", hours_between("service_open_timestamp", "service_close_timestamp"))
     )
     tagged = _mark_duplicates(
-        tagged, ["business_date", "service_id"], [F.col(x).asc_nulls_last() for x in SERVICE_ORDER]
+        tagged.repartition("service_id"), ["business_date", "service_id"], [F.col(x).asc_nulls_last() for x in SERVICE_ORDER]
     )
     return tagged.drop("_open_text", "_close_text", "_flag_text", "_labor_text", "_cost_text")
 

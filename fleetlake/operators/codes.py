@@ -45,6 +45,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = both.checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")

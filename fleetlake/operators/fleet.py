@@ -19,6 +19,7 @@ from fleetlake.operators.cleaning import (
     valid_readings,
     VEHICLE_COLUMNS,
 )
+from fleetlake.operators.ranking import top_k_per_group
 from fleetlake.operators.sequence import DEFAULT_BUCKET_SECONDS, running_max
 
 FLEET_COLUMNS = [
@@ -111,12 +112,10 @@ def top_dtc_codes_by_model(fleet: DataFrame, vehicles_asof: DataFrame, k: int =
         .groupBy("model", "dtc_code")
         .agg(F.count(F.lit(1)).alias("reading_count"), F.count_distinct("vin").alias("vehicle_count"))
     )
-    w = Window.partitionBy("model").orderBy(F.col("reading_count").desc(), F.col("dtc_code").asc())
-    return (
-        counts.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("model", "dtc_code", "reading_count", "vehicle_count", F.col("rank").cast("int"))
+    ranked = top_k_per_group(
+        counts, ["model"], [F.col("reading_count").desc(), F.col("dtc_code").asc()], ["dtc_code"], k
     )
+    return ranked.select("model", "dtc_code", "reading_count", "vehicle_count", "rank")
 
 
 def vehicle_daily_sensor_profile(fleet: DataFrame) -> DataFrame:

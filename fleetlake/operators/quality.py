@@ -202,3 +202,33 @@ def reject_reason_breakdown(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("business_date", "dataset_name", "reject_reason", F.col("reject_count").cast("bigint"))
+
+
+def invalid_value_profile(telemetry: DataFrame) -> DataFrame:
+    """Which raw values break which reading field, across all batches.
+
+    For every present but unusable sensor number, severity word or market
+    code of a reading rejected as ``invalid_value``: the field, the trimmed
+    raw value, how many readings sent it, and the first and last batch date.
+    Feed owners use it to fix senders; counts are aggregated before any
+    value list is built, so a value sent a million times is one row.
+    """
+    from fleetlake.functions import clean_text, parse_finite_double, upper_text
+    from fleetlake.operators.cleaning import COUNTRY_PATTERN, SEVERITY_LEVELS
+    from fleetlake.schemas import SENSOR_COLUMNS
+
+    tagged = tag_telemetry(telemetry).where(F.col("reject_reason") == "invalid_value")
+    checks = []
+    for c in SENSOR_COLUMNS:
+        text = clean_text(F.col(f"_raw.{c}"))
+        checks.append(F.struct(F.lit(c).alias("field"), F.when(text.isNotNull() & parse_finite_double(text).isNull(), text).alias("value")))
+    sev = upper_text(F.col("_raw.severity"))
+    checks.append(F.struct(F.lit("severity").alias("field"), F.when(sev.isNotNull() & ~sev.isin(SEVERITY_LEVELS), clean_text(F.col("_raw.severity"))).alias("value")))
+    ctry = upper_text(F.col("_raw.country"))
+    checks.append(F.struct(F.lit("country").alias("field"), F.when(ctry.isNotNull() & ~ctry.rlike(COUNTRY_PATTERN), clean_text(F.col("_raw.country"))).alias("value")))
+    exploded = tagged.select("business_date", F.inline(F.array(*checks))).where(F.col("value").isNotNull())
+    return exploded.groupBy("field", "value").agg(
+        F.count(F.lit(1)).alias("reading_count"),
+        F.min("business_date").alias("first_business_date"),
+        F.max("business_date").alias("last_business_date"),
+    )

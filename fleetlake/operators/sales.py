@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.operators.ranking import top_k_per_group
+
 
 def money_sum(c: str) -> Column:
     """Exact sum of 2-decimal amounts, rounded half up to cents, as a double."""
@@ -56,12 +58,10 @@ def sales_top_products_by_month(clean: DataFrame, k: int = 10) -> DataFrame:
     per = clean.groupBy(month_of("order_date").alias("month"), "product_name").agg(
         money_sum("total_amount").alias("revenue"), F.sum("quantity").cast("bigint").alias("units")
     )
-    w = Window.partitionBy("month").orderBy(F.col("revenue").desc(), F.col("product_name").asc_nulls_last())
-    return (
-        per.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("month", "product_name", "revenue", "units", F.col("rank").cast("int"))
+    ranked = top_k_per_group(
+        per, ["month"], [F.col("revenue").desc(), F.col("product_name").asc_nulls_last()], ["product_name"], k
     )
+    return ranked.select("month", "product_name", "revenue", "units", "rank")
 
 
 def sales_monthly_revenue(clean: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.operators.cleaning import VEHICLE_ATTRIBUTES, tag_service_events, tag_vehicles
+from fleetlake.operators.ranking import top_k_per_group
 
 VISIT_STATE_COLUMNS = [
     "service_id", "vin", "dealer_id", "service_open_timestamp", "service_close_timestamp", "service_type",
@@ -81,12 +82,10 @@ def dealer_visit_ranking(visit_state: DataFrame, dealers: DataFrame, k: int = 5)
     per = joined.groupBy("region", "dealer_id", "dealer_name").agg(
         F.count(F.lit(1)).alias("visit_count"), F.count_if(F.col("warranty_flag")).alias("warranty_visit_count")
     )
-    w = Window.partitionBy("region").orderBy(F.col("visit_count").desc(), F.col("dealer_id").asc_nulls_last())
-    return (
-        per.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("region", "dealer_id", "dealer_name", "visit_count", "warranty_visit_count", F.col("rank").cast("int"))
+    ranked = top_k_per_group(
+        per, ["region"], [F.col("visit_count").desc(), F.col("dealer_id").asc_nulls_last()], ["dealer_id"], k
     )
+    return ranked.select("region", "dealer_id", "dealer_name", "visit_count", "warranty_visit_count", "rank")
 
 
 def approx_service_duration_quantiles(visit_state: DataFrame, dealers: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -99,3 +98,35 @@ def approx_service_duration_quantiles(visit_state: DataFrame, dealers: DataFrame
         .agg(F.count(F.lit(1)).alias("visit_count"), q.alias("_q"))
         .select("dealer_tier", "service_type", "visit_count", F.col("_q")[0].alias("median_hours"), F.col("_q")[1].alias("p90_hours"))
     )
+
+
+OPEN_STATUSES = ["OPEN", "IN_PROGRESS"]
+
+
+def open_visit_backlog(visit_state: DataFrame, dealers: DataFrame) -> DataFrame:
+    """Visits still open or in progress in the latest state, per dealer, with their age.
+
+    Age is measured at the end of the latest business date seen in the state
+    (00:00 UTC of the next day), so the report is reproducible for a given feed.
+    """
+    as_of = visit_state.agg(F.max("last_business_date").alias("_last")).select(
+        F.timestamp_micros(
+            (F.unix_date(F.to_date("_last")).cast("bigint") + F.lit(1)) * F.lit(86_400_000_000)
+        ).alias("as_of")
+    )
+    open_visits = visit_state.where(F.col("service_status").isin(OPEN_STATUSES))
+    hours = (F.unix_micros(F.col("as_of")) - F.unix_micros("service_open_timestamp")) / F.lit(3_600_000_000.0)
+    with_age = open_visits.withColumn("as_of", as_of.scalar())
+    return (
+        with_age.withColumn("_age_hours", hours)
+        .join(dealers.select("dealer_id", "dealer_name", "region"), "dealer_id", "left")
+        .groupBy("region", "dealer_id", "dealer_name")
+        .agg(
+            F.count(F.lit(1)).alias("open_visit_count"),
+            F.count_if(F.col("service_status") == "IN_PROGRESS").alias("in_progress_count"),
+            F.min("service_open_timestamp").alias("oldest_open_timestamp"),
+            F.avg("_age_hours").alias("avg_age_hours"),
+            F.max("_age_hours").alias("max_age_hours"),
+            F.max("as_of").alias("as_of"),
+        )
+    )

@@ -188,3 +188,11 @@ def fleet_usage_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFr
     from fleetlake.operators.models import fleet_usage_clusters as clusters
 
     return clusters(fleet_readings(spark, folder), _models(spark, folder), k)
+
+
+def open_visit_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return service.open_visit_backlog(service_visit_current_state(spark, folder), _dealers(spark, folder))
+
+
+def invalid_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.invalid_value_profile(_feeds(spark, folder).telemetry_readings)

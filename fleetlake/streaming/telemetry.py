@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetlake.operators.cleaning import TELEMETRY_KEY, tag_telemetry, valid_readings
 from fleetlake.operators.fleet import FLEET_COLUMNS, first_delivery
@@ -34,6 +35,8 @@ from fleetlake.schemas import RAW_TELEMETRY_COLUMNS, all_text
 from fleetlake.sources.partitioned import path_exists
 
 LATE_AFTER_HOURS = 72
+# Daily files per micro-batch when working through a backlog.
+CATCH_UP_FILES_PER_TRIGGER = 7
 
 
 @dataclass(frozen=True)
@@ -70,10 +73,38 @@ def raw_telemetry_stream(spark: SparkSession, source: str, files_per_trigger: in
     )
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
+READINGS_SCHEMA = StructType.fromDDL(
+    "source_file string, vin string, event_timestamp timestamp, odometer_km double, battery_voltage double, "
+    "engine_temp_c double, oil_pressure_kpa double, tire_pressure_fl double, tire_pressure_fr double, "
+    "tire_pressure_rl double, tire_pressure_rr double, dtc_code string, severity string, business_date string, "
+    "country string, batch_id int, event_date date"
+)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """Stored readings (``batch_id=<n>/event_date=<d>/`` folders) under their declared schema."""
+    return spark.read.schema(READINGS_SCHEMA).option("basePath", path).parquet(f"{path}/batch_id=*/event_date=*")
+
+
+def _earlier(spark: SparkSession, path: str, batch_id: int, first_day, last_day) -> DataFrame | None:
+    """Readings stored by earlier batches whose event date lies in [first_day, last_day].
+
+    Equal keys have equal event dates (the date is a function of the key's
+    time), so only those date folders can hold a stored copy; the filters
+    prune the scan to them.
+    """
+    if first_day is None or not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id))
+    try:
+        stored = _stored(spark, path)
+        stored.schema
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return None
+        raise
+    return stored.where(
+        (F.col("batch_id") < F.lit(batch_id)) & F.col("event_date").between(F.lit(first_day), F.lit(last_day))
+    )
 
 
 def _not_stored(new: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -145,23 +176,31 @@ class TelemetryIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cleaned = first_delivery(valid_readings(tag_telemetry(batch)))
-        new = _not_stored(cleaned, _earlier(spark, self.paths.readings, batch_id))
-        new = new.select(*FLEET_COLUMNS).checkpoint(eager=True)
-        folder = f"batch_id={batch_id}"
-        new.write.mode("overwrite").parquet(f"{self.paths.readings}/{folder}")
-        hourly_partials(new).write.mode("overwrite").parquet(f"{self.paths.hourly_parts}/{folder}")
-        alerts = alert_partials(new)
-        alerts.write.mode("overwrite").parquet(f"{self.paths.alert_parts}/{folder}")
-        touched = [r.event_date for r in alerts.select("event_date").distinct().collect()]
-        if touched:
-            parts = spark.read.parquet(self.paths.alert_parts).where(
-                (F.col("batch_id") <= F.lit(batch_id)) & F.col("event_date").isin(touched)
+        # Reused by the span, the anti-join and three writes within this batch;
+        # a lost block is recomputed from the batch's own input files.
+        cleaned = first_delivery(valid_readings(tag_telemetry(batch))).persist()
+        try:
+            span = cleaned.agg(F.min("event_date"), F.max("event_date")).first()
+            new = _not_stored(cleaned, _earlier(spark, self.paths.readings, batch_id, span[0], span[1]))
+            new = new.select(*FLEET_COLUMNS).persist()
+            folder = f"batch_id={batch_id}"
+            # Cluster by the folder key first: one file per event date and batch, not one per task.
+            new.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(
+                f"{self.paths.readings}/{folder}"
             )
+            hourly_partials(new).write.mode("overwrite").parquet(f"{self.paths.hourly_parts}/{folder}")
+            alert_partials(new).write.mode("overwrite").parquet(f"{self.paths.alert_parts}/{folder}")
+            mine = spark.read.parquet(f"{self.paths.alert_parts}/{folder}").select("event_date").distinct()
+            parts = spark.read.parquet(self.paths.alert_parts).where(F.col("batch_id") <= F.lit(batch_id))
+            touched = parts.join(mine, "event_date", "left_semi")
             (
-                merge_alerts(parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                merge_alerts(touched).repartition("event_date").write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("event_date").parquet(self.paths.alerts)
             )
+            new.unpersist()
+        finally:
+            cleaned.unpersist()
 
 
 def start_ingest(stream: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
@@ -171,10 +210,16 @@ def start_ingest(stream: DataFrame, paths: StreamPaths, available_now: bool = Tr
     return writer.start()
 
 
-def run_ingest_until_caught_up(spark: SparkSession, source: str, root: str) -> StreamPaths:
-    """Process everything available in ``source`` and stop (restartable from the checkpoint)."""
+def run_ingest_until_caught_up(
+    spark: SparkSession, source: str, root: str, files_per_trigger: int = CATCH_UP_FILES_PER_TRIGGER
+) -> StreamPaths:
+    """Process everything available in ``source`` and stop (restartable from the checkpoint).
+
+    Catching up takes several daily files per micro-batch; the result does not
+    depend on how files are grouped into batches.
+    """
     paths = StreamPaths(root.rstrip("/"))
-    query = start_ingest(raw_telemetry_stream(spark, source), paths)
+    query = start_ingest(raw_telemetry_stream(spark, source, files_per_trigger), paths)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -182,7 +227,7 @@ def run_ingest_until_caught_up(spark: SparkSession, source: str, root: str) -> S
 
 
 def ingested_readings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.readings).select(*FLEET_COLUMNS)
+    return _stored(spark, paths.readings).select(*FLEET_COLUMNS)
 
 
 def hourly_severity_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
