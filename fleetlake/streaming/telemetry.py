@@ -73,7 +73,7 @@ def raw_telemetry_stream(spark: SparkSession, source: str, files_per_trigger: in
     )
 
 
-READINGS_SCHEMA = StructType.fromDDL(
+READINGS_DDL = (
     "source_file string, vin string, event_timestamp timestamp, odometer_km double, battery_voltage double, "
     "engine_temp_c double, oil_pressure_kpa double, tire_pressure_fl double, tire_pressure_fr double, "
     "tire_pressure_rl double, tire_pressure_rr double, dtc_code string, severity string, business_date string, "
@@ -83,7 +83,7 @@ READINGS_SCHEMA = StructType.fromDDL(
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:
     """Stored readings (``batch_id=<n>/event_date=<d>/`` folders) under their declared schema."""
-    return spark.read.schema(READINGS_SCHEMA).option("basePath", path).parquet(f"{path}/batch_id=*/event_date=*")
+    return spark.read.schema(StructType.fromDDL(READINGS_DDL)).option("basePath", path).parquet(f"{path}/batch_id=*/event_date=*")
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int, first_day, last_day) -> DataFrame | None:
