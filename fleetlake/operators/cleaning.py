@@ -34,6 +34,7 @@ from fleetlake.functions import (
 )
 from fleetlake.schemas import (
     CLEAN_SALES,
+    conform_to_schema,
     RAW_DEALER_COLUMNS,
     RAW_SALES_COLUMNS,
     RAW_SERVICE_COLUMNS,
@@ -282,17 +283,25 @@ def tag_sales(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def for_date(raw: DataFrame, business_date: str) -> DataFrame:
-    """The raw rows of one batch; a string equality that reaches the Parquet scan."""
-    return raw.where(F.col("business_date") == F.lit(business_date))
+def filter_business_date(df: DataFrame, business_date: str) -> DataFrame:
+    """The rows of one business date: a string equality that reaches the Parquet scan
+    (and prunes partitions when the date is a folder key)."""
+    return df.where(F.col("business_date") == F.lit(business_date))
 
 
-def _lineage(ctx: RunContext) -> list[Column]:
-    return [
-        F.lit(ctx.source_zip).alias("source_zip"),
-        F.lit(ctx.run_id).alias("pipeline_run_id"),
-        F.lit(ctx.run_ts).cast("timestamp").alias("ingested_at"),
-    ]
+for_date = filter_business_date
+
+
+def stamp_lineage(df: DataFrame, ctx: RunContext) -> DataFrame:
+    """Add the run's lineage: archive name, run id, ingestion time and business date."""
+    return df.withColumns(
+        {
+            "source_zip": F.lit(ctx.source_zip),
+            "pipeline_run_id": F.lit(ctx.run_id),
+            "ingested_at": F.lit(ctx.run_ts).cast("timestamp"),
+            "business_date": F.lit(ctx.business_date),
+        }
+    )
 
 
 def valid_readings(tagged: DataFrame) -> DataFrame:
@@ -304,11 +313,9 @@ def valid_readings(tagged: DataFrame) -> DataFrame:
 
 
 def clean_telemetry_from_tagged(tagged: DataFrame, ctx: RunContext) -> DataFrame:
-    cols = VEHICLE_TELEMETRY_CLEAN.columns
-    out = tagged.where(F.col("reject_reason").isNull()).select(
-        *[c for c in tagged.columns if c in cols], *_lineage(ctx)
-    )
-    return out.select(*cols)
+    """Kept readings of a tagged batch with lineage, in the clean table's column order."""
+    kept = tagged.where(F.col("reject_reason").isNull())
+    return conform_to_schema(stamp_lineage(kept, ctx), VEHICLE_TELEMETRY_CLEAN)
 
 
 def clean_telemetry(raw: DataFrame, ctx: RunContext) -> DataFrame:
@@ -317,11 +324,9 @@ def clean_telemetry(raw: DataFrame, ctx: RunContext) -> DataFrame:
 
 
 def clean_service_events_from_tagged(tagged: DataFrame, ctx: RunContext) -> DataFrame:
-    cols = SERVICE_EVENTS_CLEAN.columns
-    out = tagged.where(F.col("reject_reason").isNull()).select(
-        *[c for c in tagged.columns if c in cols], *_lineage(ctx)
-    )
-    return out.select(*cols)
+    """Kept visits of a tagged batch with lineage, in the clean table's column order."""
+    kept = tagged.where(F.col("reject_reason").isNull())
+    return conform_to_schema(stamp_lineage(kept, ctx), SERVICE_EVENTS_CLEAN)
 
 
 def clean_service_events(raw: DataFrame, ctx: RunContext) -> DataFrame:

@@ -33,6 +33,7 @@ from fleetlake.schemas import (
     VEHICLE_HEALTH_ENRICHED,
     VEHICLE_TELEMETRY_CLEAN,
     TableSpec,
+    conform_to_schema,
 )
 from fleetlake.session import RunContext, check_business_date, shared_dir, use_utc
 from fleetlake.sources.archive import dataset_rows, read_vehicle_health_archive
@@ -217,7 +218,8 @@ def published_spec(spec: TableSpec) -> TableSpec:
 
 
 def stage_for_publish(spark: SparkSession, curated_root: str, spec: TableSpec, d: str, layout: str) -> DataFrame:
-    return _read_back(spark, curated_root, spec, d, layout).select(*spec.columns)
+    """One date of a curated table, columns by name in published order."""
+    return conform_to_schema(_read_back(spark, curated_root, spec, d, layout), spec)
 
 
 def publish_business_date(

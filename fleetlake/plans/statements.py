@@ -339,6 +339,212 @@ SELECT 'daily_vehicle_health_summary' AS table_name, '2026-03-11' AS business_da
 FROM published_health_summary WHERE business_date = '2026-03-11'
 """
 
+
+
+# --- one business date: clean inputs, enrichment and summaries ------------------
+
+_DAY = "2026-03-15"
+
+_DAY_INPUTS = f"""
+{_TAGGED_TELEMETRY},
+{_SERVICE_TAGGED},
+{_VEHICLES_TAGGED},
+readings AS (SELECT * FROM tel_kept WHERE business_date = '{_DAY}'),
+vehicles AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY vin ORDER BY business_date DESC, source_file NULLS LAST, model NULLS LAST,
+              model_year NULLS LAST, powertrain NULLS LAST, production_plant NULLS LAST, warranty_start_date NULLS LAST,
+              customer_region NULLS LAST) AS rn
+    FROM veh_rules WHERE rule_reason IS NULL AND business_date <= '{_DAY}') WHERE rn = 1
+),
+visits AS (
+  SELECT *, (epoch_us(service_close_timestamp) - epoch_us(service_open_timestamp)) / 3600000000.0 AS service_duration_hours
+  FROM srv_tagged WHERE reject_reason IS NULL AND business_date = '{_DAY}'
+),
+latest_visit AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vin ORDER BY service_open_timestamp DESC, service_id DESC) AS rn
+                 FROM visits) WHERE rn = 1
+),
+dealers AS (
+  SELECT * FROM (
+    SELECT upper({_txt('dealer_id')}) AS dealer_id, {_txt('dealer_name')} AS dealer_name, upper({_txt('country')}) AS country,
+           upper({_txt('region')}) AS region, upper({_txt('dealer_tier')}) AS dealer_tier,
+           row_number() OVER (PARTITION BY upper({_txt('dealer_id')}) ORDER BY {_txt('dealer_name')} NULLS LAST,
+             upper({_txt('country')}) NULLS LAST, upper({_txt('region')}) NULLS LAST, upper({_txt('dealer_tier')}) NULLS LAST) AS rn
+    FROM dealer_directory) WHERE rn = 1 AND dealer_id IS NOT NULL
+),
+enriched AS (
+  SELECT r.source_file, r.vin, r.event_timestamp, r.event_date, {', '.join(f'r.{s}' for s in _SENSORS)}, r.dtc_code, r.severity,
+         r.country, r.business_date, 'vehicle_health_2026_03_15.zip' AS source_zip, 'vehicle_health_2026-03-15' AS pipeline_run_id,
+         TIMESTAMP '2026-03-16 00:00:00' AS ingested_at, v.model_year, v.powertrain, v.production_plant, v.warranty_start_date,
+         v.customer_region, s.dealer_id, s.service_type, s.service_status, s.warranty_flag, s.service_duration_hours,
+         d.dealer_name, d.region, d.dealer_tier,
+         coalesce(r.severity = 'CRITICAL', FALSE) AS is_critical_event, coalesce(r.severity = 'HIGH', FALSE) AS is_warning_event,
+         v.model, s.service_id
+  FROM readings r
+  LEFT JOIN vehicles v ON r.vin = v.vin
+  LEFT JOIN latest_visit s ON r.vin = s.vin
+  LEFT JOIN dealers d ON s.dealer_id = d.dealer_id
+),
+flagged_per_vin AS (
+  SELECT vin, count(*) AS n FROM enriched WHERE is_critical_event OR is_warning_event GROUP BY vin
+)"""
+
+FLAG_SEVERITY = f"""
+WITH {_DAY_INPUTS}
+SELECT vin, event_timestamp, dtc_code, severity, is_critical_event, is_warning_event FROM enriched
+"""
+
+ENRICH_WITH_VEHICLE = f"""
+WITH {_DAY_INPUTS}
+SELECT vin, event_timestamp, dtc_code, country, model, model_year, powertrain, production_plant, warranty_start_date,
+       customer_region
+FROM enriched
+"""
+
+ENRICH_WITH_SERVICE = f"""
+WITH {_DAY_INPUTS}
+SELECT vin, event_timestamp, dtc_code, service_id, dealer_id, service_type, service_status, warranty_flag,
+       service_duration_hours
+FROM enriched
+"""
+
+ENRICH_WITH_DEALER = f"""
+WITH {_DAY_INPUTS}
+SELECT vin, event_timestamp, dtc_code, dealer_id, dealer_name, region, dealer_tier FROM enriched
+"""
+
+VEHICLE_HEALTH_ENRICHED = f"""
+WITH {_DAY_INPUTS}
+SELECT * EXCLUDE (service_id) FROM enriched
+"""
+
+DAILY_VEHICLE_HEALTH_SUMMARY = f"""
+WITH {_DAY_INPUTS}
+SELECT e.business_date, e.event_date, e.country, e.customer_region, e.model_year, e.powertrain, e.severity,
+       count(*) AS telemetry_event_count, count(DISTINCT e.vin) AS affected_vehicle_count,
+       count(*) FILTER (WHERE e.is_critical_event AND e.dtc_code IS NOT NULL) AS critical_dtc_count,
+       avg(e.odometer_km) AS avg_odometer_km, max(e.odometer_km) AS max_odometer_km,
+       avg(e.battery_voltage) AS avg_battery_voltage, avg(e.engine_temp_c) AS avg_engine_temp_c,
+       count(DISTINCT e.vin) FILTER (WHERE (e.is_critical_event OR e.is_warning_event) AND f.n >= 2) AS repeated_warning_vehicle_count,
+       e.model
+FROM enriched e LEFT JOIN flagged_per_vin f ON e.vin = f.vin
+GROUP BY e.business_date, e.event_date, e.country, e.customer_region, e.model, e.model_year, e.powertrain, e.severity
+"""
+
+REPEATED_WARNING_VEHICLES = f"""
+WITH {_DAY_INPUTS}
+SELECT '{_DAY}' AS business_date, vin, count(*) AS flagged_event_count,
+       count(*) FILTER (WHERE is_critical_event) AS critical_event_count,
+       count(*) FILTER (WHERE is_warning_event) AS warning_event_count
+FROM enriched WHERE (is_critical_event OR is_warning_event) AND vin IS NOT NULL
+GROUP BY vin HAVING count(*) >= 2
+"""
+
+SERVICE_KPI_SUMMARY = f"""
+WITH {_DAY_INPUTS}
+SELECT s.business_date, s.dealer_id, d.dealer_name, d.country, d.dealer_tier, v.model, v.model_year, v.powertrain,
+       s.service_type, count(*) AS service_event_count, avg(s.service_duration_hours) AS avg_service_duration_hours,
+       avg(s.labor_hours) AS avg_labor_hours, CAST(sum(s.parts_cost) AS DECIMAL(38,2)) AS total_parts_cost,
+       count(*) FILTER (WHERE s.warranty_flag) / count(*) AS warranty_service_rate, d.region
+FROM visits s LEFT JOIN vehicles v ON s.vin = v.vin LEFT JOIN dealers d ON s.dealer_id = d.dealer_id
+GROUP BY s.business_date, d.region, s.dealer_id, d.dealer_name, d.country, d.dealer_tier, v.model, v.model_year,
+         v.powertrain, s.service_type
+"""
+
+FLEET_ATTENTION_FOR_DATE = f"""
+WITH {_DAY_INPUTS},
+summary AS (
+  SELECT business_date, model, customer_region, country, severity, count(*) AS telemetry_event_count,
+         count(*) FILTER (WHERE is_critical_event AND dtc_code IS NOT NULL) AS critical_dtc_count
+  FROM enriched GROUP BY business_date, event_date, country, customer_region, model, model_year, powertrain, severity
+),
+story AS (
+  SELECT business_date, model, customer_region, country, sum(telemetry_event_count) AS telemetry_events,
+         sum(CASE WHEN severity IN ('HIGH', 'CRITICAL') THEN telemetry_event_count ELSE 0 END) AS warning_or_critical_events,
+         sum(critical_dtc_count) AS critical_dtc_events,
+         CASE WHEN sum(critical_dtc_count) > 0 THEN 'CRITICAL_ATTENTION'
+              WHEN sum(CASE WHEN severity = 'HIGH' THEN telemetry_event_count ELSE 0 END) > 0 THEN 'WATCHLIST'
+              ELSE 'NORMAL' END AS risk_band
+  FROM summary GROUP BY business_date, model, customer_region, country
+)
+SELECT * FROM story
+ORDER BY critical_dtc_events DESC NULLS LAST, warning_or_critical_events DESC NULLS LAST, telemetry_events DESC NULLS LAST,
+         model NULLS LAST, customer_region NULLS LAST, country NULLS LAST
+"""
+
+_DAY_COUNTS = f"""
+{_TAGGED_TELEMETRY},
+{_SERVICE_TAGGED},
+{_VEHICLES_TAGGED},
+veh_tagged AS (
+  SELECT *, CASE WHEN rule_reason IS NOT NULL THEN rule_reason
+                 WHEN row_number() OVER (PARTITION BY rule_reason IS NULL, business_date, vin ORDER BY source_file NULLS LAST,
+                      model NULLS LAST, model_year NULLS LAST, powertrain NULLS LAST, production_plant NULLS LAST,
+                      warranty_start_date NULLS LAST, customer_region NULLS LAST) > 1 THEN 'duplicate' END AS reject_reason
+  FROM veh_rules
+),
+dlr_tagged AS (
+  SELECT CASE WHEN dealer_id IS NULL THEN 'missing_key'
+              WHEN row_number() OVER (PARTITION BY dealer_id IS NULL, dealer_id ORDER BY dealer_name NULLS LAST, country NULLS LAST,
+                   region NULLS LAST, dealer_tier NULLS LAST) > 1 THEN 'duplicate' END AS reject_reason
+  FROM (SELECT upper({_txt('dealer_id')}) AS dealer_id, {_txt('dealer_name')} AS dealer_name, upper({_txt('country')}) AS country,
+               upper({_txt('region')}) AS region, upper({_txt('dealer_tier')}) AS dealer_tier FROM dealer_directory)
+),
+counts AS (
+  SELECT 'telemetry' AS dataset_name, count(*) AS input_rows, count(reject_reason) AS rejected_rows,
+         count(*) FILTER (WHERE reject_reason = 'duplicate') AS duplicate_rows FROM tel_tagged WHERE business_date = '{_DAY}'
+  UNION ALL
+  SELECT 'service_events', count(*), count(reject_reason), count(*) FILTER (WHERE reject_reason = 'duplicate')
+  FROM srv_tagged WHERE business_date = '{_DAY}'
+  UNION ALL
+  SELECT 'vehicles', count(*), count(reject_reason), count(*) FILTER (WHERE reject_reason = 'duplicate')
+  FROM veh_tagged WHERE business_date = '{_DAY}'
+  UNION ALL
+  SELECT 'dealers', count(*), count(reject_reason), count(*) FILTER (WHERE reject_reason = 'duplicate') FROM dlr_tagged
+)"""
+
+DATA_QUALITY_REPORT = f"""
+WITH {_DAY_COUNTS},
+status AS (
+  SELECT *, CASE WHEN rejected_rows > 0.10 * input_rows THEN 'FAIL'
+                 WHEN rejected_rows > 0 OR input_rows = 0 THEN 'WARN' ELSE 'PASS' END AS status
+  FROM counts
+)
+SELECT dataset_name, metric_name, metric_value, status, '{_DAY}' AS business_date,
+       'vehicle_health_2026-03-15' AS pipeline_run_id, TIMESTAMP '2026-03-16 00:00:00' AS reported_at
+FROM (
+  SELECT dataset_name, status, 'input_rows' AS metric_name, input_rows AS metric_value FROM status
+  UNION ALL SELECT dataset_name, status, 'valid_rows', input_rows - rejected_rows FROM status
+  UNION ALL SELECT dataset_name, status, 'rejected_rows', rejected_rows FROM status
+  UNION ALL SELECT dataset_name, status, 'duplicate_rows', duplicate_rows FROM status
+)
+"""
+
+REJECT_RATE_GATE = f"""
+WITH {_DAY_COUNTS}
+SELECT dataset_name, input_rows, rejected_rows,
+       CASE WHEN input_rows > 0 THEN rejected_rows / input_rows END AS reject_rate,
+       input_rows = 0 OR rejected_rows <= 0.10 * input_rows AS passed
+FROM counts
+"""
+
+REJECT_REASON_BREAKDOWN = f"""
+WITH {_DAY_COUNTS},
+dates AS (SELECT DISTINCT business_date FROM telemetry_readings),
+dated AS (
+  SELECT business_date, 'telemetry' AS dataset_name, reject_reason FROM tel_tagged WHERE reject_reason IS NOT NULL
+  UNION ALL SELECT business_date, 'service_events', reject_reason FROM srv_tagged WHERE reject_reason IS NOT NULL
+  UNION ALL SELECT business_date, 'vehicles', reject_reason FROM veh_tagged WHERE reject_reason IS NOT NULL
+)
+SELECT business_date, dataset_name, reject_reason, count(*) AS reject_count
+FROM dated WHERE business_date IN (SELECT business_date FROM dates) GROUP BY ALL
+UNION ALL
+SELECT d.business_date, 'dealers', t.reject_reason, count(*)
+FROM dates d, dlr_tagged t WHERE t.reject_reason IS NOT NULL GROUP BY ALL
+"""
+
+
 # Oracle statements by query name.
 STATEMENTS = {
     "fleet_readings": FLEET_READINGS,
@@ -361,4 +567,16 @@ STATEMENTS = {
     "risk_band_trend": RISK_BAND_TREND,
     "published_summary_duplicates": PUBLISHED_SUMMARY_DUPLICATES,
     "count_date_rows": COUNT_DATE_ROWS,
+    "flag_severity": FLAG_SEVERITY,
+    "enrich_with_vehicle": ENRICH_WITH_VEHICLE,
+    "enrich_with_service": ENRICH_WITH_SERVICE,
+    "enrich_with_dealer": ENRICH_WITH_DEALER,
+    "vehicle_health_enriched": VEHICLE_HEALTH_ENRICHED,
+    "daily_vehicle_health_summary": DAILY_VEHICLE_HEALTH_SUMMARY,
+    "repeated_warning_vehicles": REPEATED_WARNING_VEHICLES,
+    "service_kpi_summary": SERVICE_KPI_SUMMARY,
+    "fleet_attention_for_date": FLEET_ATTENTION_FOR_DATE,
+    "data_quality_report": DATA_QUALITY_REPORT,
+    "reject_rate_gate": REJECT_RATE_GATE,
+    "reject_reason_breakdown": REJECT_REASON_BREAKDOWN,
 }

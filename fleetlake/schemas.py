@@ -39,6 +39,11 @@ class TableSpec:
         return TableSpec(self.name, self.ddl, keys)
 
 
+def conform_to_schema(df, spec: TableSpec):
+    """Select a table's columns by name in its declared order (extra columns are dropped)."""
+    return df.select(*spec.columns)
+
+
 def all_text(*names: str) -> StructType:
     """A schema of text columns, for raw feeds read as received."""
     return StructType([StructField(n, StringType()) for n in names])
