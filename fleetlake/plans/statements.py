@@ -545,6 +545,204 @@ FROM dates d, dlr_tagged t WHERE t.reject_reason IS NOT NULL GROUP BY ALL
 """
 
 
+# --- fleet analyses over every batch -------------------------------------------
+
+_FLEET = f"""
+{_TAGGED_TELEMETRY},
+fleet AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY vin, event_timestamp, dtc_code ORDER BY business_date,
+           source_file NULLS LAST, {', '.join(f'{s} NULLS LAST' for s in _SENSORS)}, severity NULLS LAST, country NULLS LAST) AS rn
+  FROM tel_kept) WHERE rn = 1
+)"""
+
+_SNAPSHOT_MODELS = f"""
+{_VEHICLES_TAGGED},
+models AS (
+  SELECT vin, model FROM (
+    SELECT *, row_number() OVER (PARTITION BY vin ORDER BY business_date DESC, source_file NULLS LAST, model NULLS LAST,
+              model_year NULLS LAST, powertrain NULLS LAST, production_plant NULLS LAST, warranty_start_date NULLS LAST,
+              customer_region NULLS LAST) AS rn
+    FROM veh_rules WHERE rule_reason IS NULL AND business_date <= '2026-03-29') WHERE rn = 1
+)"""
+
+ODOMETER_REGRESSIONS = f"""
+WITH {_FLEET},
+per_time AS (SELECT vin, event_timestamp, max(odometer_km) AS odo FROM fleet WHERE odometer_km IS NOT NULL GROUP BY ALL),
+prev AS (SELECT vin, event_timestamp, lag(event_timestamp) OVER w AS prev_t, lag(odo) OVER w AS prev_odo
+         FROM per_time WINDOW w AS (PARTITION BY vin ORDER BY event_timestamp))
+SELECT f.vin, f.event_timestamp, f.dtc_code, f.odometer_km, p.prev_t AS prev_event_timestamp, p.prev_odo AS prev_odometer_km,
+       p.prev_odo - f.odometer_km AS drop_km
+FROM fleet f JOIN prev p ON f.vin = p.vin AND f.event_timestamp = p.event_timestamp
+WHERE f.odometer_km IS NOT NULL AND p.prev_t IS NOT NULL AND f.odometer_km < p.prev_odo
+"""
+
+TRIP_SESSIONS = f"""
+WITH {_FLEET},
+times AS (SELECT vin, event_timestamp, count(*) AS n, min(odometer_km) AS lo, max(odometer_km) AS hi FROM fleet GROUP BY ALL),
+flagged AS (SELECT *, CASE WHEN lag(event_timestamp) OVER w IS NULL
+                             OR event_timestamp - lag(event_timestamp) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS opens
+            FROM times WINDOW w AS (PARTITION BY vin ORDER BY event_timestamp)),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY vin ORDER BY event_timestamp) AS trip FROM flagged)
+SELECT vin, min(event_timestamp) AS trip_start, max(event_timestamp) AS trip_end, sum(n) AS reading_count,
+       max(hi) - min(lo) AS distance_km
+FROM numbered GROUP BY vin, trip
+"""
+
+TIME_SINCE_LAST_SERVICE = f"""
+WITH {_FLEET},
+{_SERVICE_TAGGED},
+state AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY service_id ORDER BY business_date DESC) AS rn
+                 FROM srv_tagged WHERE reject_reason IS NULL) WHERE rn = 1
+),
+closed AS (SELECT vin, service_id, service_close_timestamp FROM state WHERE service_close_timestamp IS NOT NULL),
+ranked AS (
+  SELECT f.vin, f.event_timestamp, f.dtc_code, c.service_id, c.service_close_timestamp,
+         row_number() OVER (PARTITION BY f.vin, f.event_timestamp, f.dtc_code
+                            ORDER BY c.service_close_timestamp DESC NULLS LAST, c.service_id DESC NULLS LAST) AS rn
+  FROM fleet f LEFT JOIN closed c ON f.vin = c.vin AND c.service_close_timestamp <= f.event_timestamp
+)
+SELECT vin, event_timestamp, dtc_code, service_id, service_close_timestamp,
+       (epoch_us(event_timestamp) - epoch_us(service_close_timestamp)) / 3600000000.0 AS hours_since_service
+FROM ranked WHERE rn = 1
+"""
+
+TOP_DTC_CODES_BY_MODEL = f"""
+WITH {_FLEET},
+{_SNAPSHOT_MODELS},
+counts AS (SELECT m.model, f.dtc_code, count(*) AS reading_count, count(DISTINCT f.vin) AS vehicle_count
+           FROM fleet f LEFT JOIN models m ON f.vin = m.vin WHERE f.dtc_code IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY model ORDER BY reading_count DESC, dtc_code) AS rank FROM counts)
+SELECT model, dtc_code, reading_count, vehicle_count, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10
+"""
+
+UNKNOWN_VEHICLE_READINGS = f"""
+WITH {_TAGGED_TELEMETRY},
+{_VEHICLES_TAGGED},
+first_valid AS (SELECT vin, min(business_date) AS first_bd FROM veh_rules WHERE rule_reason IS NULL GROUP BY vin)
+SELECT k.business_date, k.vin, count(*) AS reading_count
+FROM tel_kept k LEFT JOIN first_valid v ON k.vin = v.vin
+WHERE v.first_bd IS NULL OR v.first_bd > k.business_date
+GROUP BY ALL
+"""
+
+SILENT_VEHICLES = f"""
+WITH {_FLEET},
+{_VEHICLES_TAGGED},
+current_reg AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY vin ORDER BY business_date DESC, source_file NULLS LAST, model NULLS LAST,
+              model_year NULLS LAST, powertrain NULLS LAST, production_plant NULLS LAST, warranty_start_date NULLS LAST,
+              customer_region NULLS LAST) AS rn
+    FROM veh_rules WHERE rule_reason IS NULL AND business_date <= '2026-03-29') WHERE rn = 1
+),
+first_valid AS (SELECT vin, min(business_date) AS first_bd FROM veh_rules WHERE rule_reason IS NULL GROUP BY vin)
+SELECT c.vin, c.model, c.powertrain, c.customer_region, CAST(v.first_bd AS DATE) AS registered_date
+FROM current_reg c LEFT JOIN first_valid v ON c.vin = v.vin
+WHERE c.vin NOT IN (SELECT vin FROM fleet)
+"""
+
+VEHICLE_REGISTRY_HISTORY = f"""
+WITH {_VEHICLES_TAGGED},
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY business_date, vin ORDER BY source_file NULLS LAST, model NULLS LAST,
+              model_year NULLS LAST, powertrain NULLS LAST, production_plant NULLS LAST, warranty_start_date NULLS LAST,
+              customer_region NULLS LAST) AS rn
+    FROM veh_rules WHERE rule_reason IS NULL) WHERE rn = 1
+),
+marked AS (
+  SELECT *, CASE WHEN lag(business_date) OVER w IS NULL
+                   OR (model, model_year, powertrain, production_plant, warranty_start_date, customer_region)
+                      IS DISTINCT FROM (lag(model) OVER w, lag(model_year) OVER w, lag(powertrain) OVER w,
+                                        lag(production_plant) OVER w, lag(warranty_start_date) OVER w, lag(customer_region) OVER w)
+                 THEN 1 ELSE 0 END AS opens
+  FROM kept WINDOW w AS (PARTITION BY vin ORDER BY business_date)
+),
+versions AS (SELECT *, sum(opens) OVER (PARTITION BY vin ORDER BY business_date) AS version FROM marked),
+firsts AS (SELECT * FROM versions WHERE opens = 1)
+SELECT vin, model, model_year, powertrain, production_plant, warranty_start_date, customer_region,
+       CAST(business_date AS DATE) AS valid_from,
+       CAST(lead(business_date) OVER (PARTITION BY vin ORDER BY business_date) AS DATE) AS valid_to,
+       lead(business_date) OVER (PARTITION BY vin ORDER BY business_date) IS NULL AS is_current
+FROM firsts
+"""
+
+DEALER_VISIT_RANKING = f"""
+WITH {_SERVICE_TAGGED},
+state AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY service_id ORDER BY business_date DESC) AS rn
+                 FROM srv_tagged WHERE reject_reason IS NULL) WHERE rn = 1
+),
+dealers AS ({CLEAN_DEALER_DIRECTORY}),
+per AS (SELECT d.region, s.dealer_id, d.dealer_name, count(*) AS visit_count,
+               count(*) FILTER (WHERE s.warranty_flag) AS warranty_visit_count
+        FROM state s LEFT JOIN dealers d ON s.dealer_id = d.dealer_id GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY region ORDER BY visit_count DESC, dealer_id NULLS LAST) AS rank FROM per)
+SELECT region, dealer_id, dealer_name, visit_count, warranty_visit_count, CAST(rank AS INTEGER) AS rank
+FROM ranked WHERE rank <= 5
+"""
+
+# --- storage listing and catalog -------------------------------------------------
+
+_KEYS = """
+keys(table_name, k1, k2) AS (VALUES
+  ('vehicle_telemetry_clean', 'business_date', 'country'),
+  ('service_events_clean', 'business_date', NULL),
+  ('vehicle_health_enriched', 'business_date', 'model'),
+  ('daily_vehicle_health_summary', 'business_date', 'model'),
+  ('service_kpi_summary', 'business_date', 'region'),
+  ('rejects', 'business_date', 'dataset_name'),
+  ('data_quality_report', 'business_date', NULL)
+),
+objs AS (
+  SELECT o.object_key, o.size_bytes, k.table_name, k.k1, k.k2,
+         string_split(substr(o.object_key, length('curated/vehicle-health/') + 1), '/') AS parts
+  FROM storage_listing o JOIN keys k ON split_part(substr(o.object_key, length('curated/vehicle-health/') + 1), '/', 1) = k.table_name
+  WHERE starts_with(o.object_key, 'curated/vehicle-health/')
+),
+data_files AS (
+  SELECT *, parts[2] AS f1, CASE WHEN k2 IS NOT NULL THEN parts[3] END AS f2 FROM objs
+  WHERE len(parts) = CASE WHEN k2 IS NULL THEN 3 ELSE 4 END
+    AND parts[len(parts)] <> '' AND NOT starts_with(parts[len(parts)], '_') AND NOT starts_with(parts[len(parts)], '.')
+    AND starts_with(parts[2], k1 || '=') AND (k2 IS NULL OR starts_with(parts[3], k2 || '='))
+),
+decoded AS (
+  SELECT *, CASE WHEN k2 IS NULL THEN [v1] ELSE [v1, v2] END AS partition_values FROM (
+    SELECT *, CASE WHEN substr(f1, length(k1) + 2) = '__HIVE_DEFAULT_PARTITION__' THEN NULL
+                   ELSE url_decode(substr(f1, length(k1) + 2)) END AS v1,
+              CASE WHEN substr(f2, length(k2) + 2) = '__HIVE_DEFAULT_PARTITION__' THEN NULL
+                   ELSE url_decode(substr(f2, length(k2) + 2)) END AS v2,
+              'curated/vehicle-health/' || table_name || '/' || f1 || CASE WHEN k2 IS NULL THEN '' ELSE '/' || f2 END AS location
+    FROM data_files)
+),
+registered AS (
+  SELECT c.table_name, CASE WHEN k.k2 IS NULL THEN [c.partition_value_1] ELSE [c.partition_value_1, c.partition_value_2] END
+         AS partition_values, c.location, c.registered_at
+  FROM catalog_partitions c LEFT JOIN keys k ON c.table_name = k.table_name
+)"""
+
+DISCOVER_PARTITIONS = f"""
+WITH {_KEYS}
+SELECT table_name, partition_values, count(*) AS file_count, sum(size_bytes) AS total_bytes FROM decoded GROUP BY ALL
+"""
+
+FIND_NEW_PARTITIONS = f"""
+WITH {_KEYS},
+found AS (SELECT table_name, partition_values, min(location) AS location FROM decoded GROUP BY ALL)
+SELECT f.table_name, f.partition_values, f.location FROM found f
+WHERE NOT EXISTS (SELECT 1 FROM registered r WHERE r.table_name = f.table_name
+                  AND r.partition_values IS NOT DISTINCT FROM f.partition_values)
+"""
+
+STALE_REGISTERED_PARTITIONS = f"""
+WITH {_KEYS}
+SELECT r.table_name, r.partition_values, r.location, r.registered_at FROM registered r
+WHERE NOT EXISTS (SELECT 1 FROM decoded f WHERE r.table_name = f.table_name
+                  AND r.partition_values IS NOT DISTINCT FROM f.partition_values)
+"""
+
+
 # Oracle statements by query name.
 STATEMENTS = {
     "fleet_readings": FLEET_READINGS,
@@ -579,4 +777,15 @@ STATEMENTS = {
     "data_quality_report": DATA_QUALITY_REPORT,
     "reject_rate_gate": REJECT_RATE_GATE,
     "reject_reason_breakdown": REJECT_REASON_BREAKDOWN,
+    "odometer_regressions": ODOMETER_REGRESSIONS,
+    "trip_sessions": TRIP_SESSIONS,
+    "time_since_last_service": TIME_SINCE_LAST_SERVICE,
+    "top_dtc_codes_by_model": TOP_DTC_CODES_BY_MODEL,
+    "unknown_vehicle_readings": UNKNOWN_VEHICLE_READINGS,
+    "silent_vehicles": SILENT_VEHICLES,
+    "vehicle_registry_history": VEHICLE_REGISTRY_HISTORY,
+    "dealer_visit_ranking": DEALER_VISIT_RANKING,
+    "discover_partitions": DISCOVER_PARTITIONS,
+    "find_new_partitions": FIND_NEW_PARTITIONS,
+    "stale_registered_partitions": STALE_REGISTERED_PARTITIONS,
 }
