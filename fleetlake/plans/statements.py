@@ -743,6 +743,32 @@ WHERE NOT EXISTS (SELECT 1 FROM decoded f WHERE r.table_name = f.table_name
 """
 
 
+STORAGE_LAYOUT_ANOMALIES = f"""
+WITH {_KEYS},
+classified AS (
+  SELECT o.object_key, o.table_name, o.size_bytes, o.parts[2:len(o.parts) - 1] AS folders, o.parts[len(o.parts)] AS file_name,
+         CASE WHEN o.k2 IS NULL THEN [o.k1] ELSE [o.k1, o.k2] END AS keys
+  FROM objs o
+  WHERE o.object_key NOT IN (SELECT object_key FROM data_files)
+),
+named AS (
+  SELECT *, list_transform(folders, lambda x: split_part(x, '=', 1)) AS names,
+         list_bool_and(list_transform(folders, lambda x: contains(x, '='))) AS all_keyed
+  FROM classified
+)
+SELECT object_key, table_name,
+       CASE WHEN list_contains(folders, '_temporary') THEN 'temporary'
+            WHEN starts_with(file_name, '_') THEN 'commit_marker'
+            WHEN starts_with(file_name, '.') THEN 'checksum'
+            WHEN coalesce(all_keyed, TRUE) AND len(folders) = len(keys) AND list_sort(names) = list_sort(keys) AND names <> keys
+                 THEN 'wrong_key_order'
+            WHEN coalesce(all_keyed, TRUE) AND len(folders) < len(keys) AND names = keys[1:len(folders)] THEN 'missing_level'
+            ELSE 'stray_folder' END AS kind,
+       size_bytes
+FROM named
+"""
+
+
 # Oracle statements by query name.
 STATEMENTS = {
     "fleet_readings": FLEET_READINGS,
@@ -788,4 +814,5 @@ STATEMENTS = {
     "discover_partitions": DISCOVER_PARTITIONS,
     "find_new_partitions": FIND_NEW_PARTITIONS,
     "stale_registered_partitions": STALE_REGISTERED_PARTITIONS,
+    "storage_layout_anomalies": STORAGE_LAYOUT_ANOMALIES,
 }
