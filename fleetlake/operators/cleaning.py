@@ -228,9 +228,15 @@ def tag_vehicles(raw: DataFrame) -> DataFrame:
 
 
 def tag_dealers(raw: DataFrame) -> DataFrame:
-    """Type and validate the raw dealer list; one kept record per dealer_id."""
+    """Type and validate the raw dealer list; one kept record per dealer_id.
+
+    When the list comes dated (one copy per batch, with ``business_date``),
+    duplicates are resolved within each batch's copy.
+    """
+    dated = ["business_date"] if "business_date" in raw.columns else []
     typed = raw.select(
         _raw_struct(raw, RAW_DEALER_COLUMNS),
+        *[F.col(c) for c in dated],
         upper_text("dealer_id").alias("dealer_id"),
         clean_text("dealer_name").alias("dealer_name"),
         upper_text("country").alias("country"),
@@ -238,7 +244,7 @@ def tag_dealers(raw: DataFrame) -> DataFrame:
         upper_text("dealer_tier").alias("dealer_tier"),
     )
     tagged = typed.withColumn("reject_reason", first_failure([(MISSING_KEY, F.col("dealer_id").isNull())]))
-    return _mark_duplicates(tagged, ["dealer_id"], [F.col(x).asc_nulls_last() for x in DEALER_ORDER])
+    return _mark_duplicates(tagged, [*dated, "dealer_id"], [F.col(x).asc_nulls_last() for x in DEALER_ORDER])
 
 
 def tag_sales(raw: DataFrame) -> DataFrame:

@@ -41,19 +41,23 @@ def flag_severity(readings: DataFrame) -> DataFrame:
     )
 
 
-def enrich_with_vehicle(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Left-join the registry's attributes on vin; unknown vehicles get NULLs."""
-    dim = vehicles.select("vin", *VEHICLE_ATTRIBUTES)
-    return readings.join(dim, on="vin", how="left")
+def enrich_with_vehicle(readings: DataFrame, vehicles: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Left-join the registry's attributes on vin; unknown vehicles get NULLs.
+
+    ``by`` adds join keys, e.g. ``("business_date",)`` when ``vehicles`` holds
+    the registry as of each business date of a multi-date batch.
+    """
+    dim = vehicles.select("vin", *by, *VEHICLE_ATTRIBUTES)
+    return readings.join(dim, on=["vin", *by], how="left")
 
 
-def latest_visit_per_vehicle(services: DataFrame) -> DataFrame:
-    """One visit per vin: the latest open time, then the greatest service_id.
+def latest_visit_per_vehicle(services: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One visit per vin (and ``by`` keys): the latest open time, then the greatest service_id.
 
     A max over a struct is a plain aggregation with map-side partial results,
     so a vehicle with many visits does not concentrate in one task.
     """
-    ranked = services.groupBy("vin").agg(
+    ranked = services.groupBy("vin", *by).agg(
         F.max(
             F.struct(
                 F.col("service_open_timestamp").alias("_open"),
@@ -64,31 +68,42 @@ def latest_visit_per_vehicle(services: DataFrame) -> DataFrame:
     )
     return ranked.select(
         "vin",
+        *by,
         F.col("_v._sid").alias("service_id"),
         *[F.col(f"_v.{c}").alias(c) for c in SERVICE_ATTRIBUTES if c != "service_id"],
     )
 
 
-def enrich_with_service(readings: DataFrame, services: DataFrame) -> DataFrame:
+def enrich_with_service(readings: DataFrame, services: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Attach the vehicle's latest visit of the same business date (may open after the reading)."""
-    return readings.join(latest_visit_per_vehicle(services), on="vin", how="left")
+    return readings.join(latest_visit_per_vehicle(services, by), on=["vin", *by], how="left")
 
 
-def enrich_with_dealer(readings: DataFrame, dealers: DataFrame, broadcast_check: bool = True) -> DataFrame:
+def enrich_with_dealer(
+    readings: DataFrame, dealers: DataFrame, broadcast_check: bool = True, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Attach dealer name, region and tier through ``dealer_id``; the dealer's country is not added."""
-    dim = dealers.select("dealer_id", *DEALER_ATTRIBUTES)
+    dim = dealers.select("dealer_id", *by, *DEALER_ATTRIBUTES)
     if broadcast_check:
         dim = bounded_broadcast(dim)
-    return readings.join(dim, on="dealer_id", how="left")
+    return readings.join(dim, on=["dealer_id", *by], how="left")
 
 
 def vehicle_health_enriched(
-    clean_readings: DataFrame, vehicles: DataFrame, services: DataFrame, dealers: DataFrame
+    clean_readings: DataFrame,
+    vehicles: DataFrame,
+    services: DataFrame,
+    dealers: DataFrame,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The 35-column enriched fact table: one row per clean reading."""
-    out = enrich_with_vehicle(clean_readings, vehicles)
-    out = enrich_with_service(out, services)
-    out = enrich_with_dealer(out, dealers)
+    """The 35-column enriched fact table: one row per clean reading.
+
+    With ``by=("business_date",)`` the three dimensions are matched within each
+    reading's business date, so one call enriches several dates at once.
+    """
+    out = enrich_with_vehicle(clean_readings, vehicles, by)
+    out = enrich_with_service(out, services, by)
+    out = enrich_with_dealer(out, dealers, by=by)
     out = flag_severity(out)
     return out.select(*VEHICLE_HEALTH_ENRICHED.columns)
 

@@ -88,15 +88,18 @@ def repeated_warning_vehicles(enriched: DataFrame) -> DataFrame:
     )
 
 
-def service_kpi_summary(visits: DataFrame, vehicles: DataFrame, dealers: DataFrame) -> DataFrame:
+def service_kpi_summary(
+    visits: DataFrame, vehicles: DataFrame, dealers: DataFrame, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Visit KPIs per dealer, vehicle type and service type.
 
     Visits take model attributes from the registry (on vin) and dealer name,
     country, region and tier from the dealer list; unknown keys give NULLs.
+    ``by`` adds join keys (e.g. the business date of a multi-date batch).
     """
-    veh = vehicles.select("vin", "model", "model_year", "powertrain")
-    dlr = dealers.select("dealer_id", "dealer_name", "country", "region", "dealer_tier")
-    joined = visits.join(veh, "vin", "left").join(bounded_broadcast(dlr), "dealer_id", "left")
+    veh = vehicles.select("vin", *by, "model", "model_year", "powertrain")
+    dlr = dealers.select("dealer_id", *by, "dealer_name", "country", "region", "dealer_tier")
+    joined = visits.join(veh, ["vin", *by], "left").join(bounded_broadcast(dlr), ["dealer_id", *by], "left")
     out = joined.groupBy(*KPI_KEYS).agg(
         F.count(F.lit(1)).alias("service_event_count"),
         F.avg("service_duration_hours").alias("avg_service_duration_hours"),

@@ -83,7 +83,8 @@ def archive_records_by_dataset(records: DataFrame, business_date: str | None) ->
         quality.TELEMETRY: dataset_rows(records, "telemetry", RAW_TELEMETRY_COLUMNS, business_date),
         quality.SERVICE_EVENTS: dataset_rows(records, "service_events", RAW_SERVICE_COLUMNS, business_date),
         quality.VEHICLES: dataset_rows(records, "vehicles", RAW_VEHICLE_COLUMNS, business_date),
-        quality.DEALERS: dataset_rows(records, "dealers", RAW_DEALER_COLUMNS, business_date),
+        # The dealer list is not dated, but each batch carries its own copy of it.
+        quality.DEALERS: dataset_rows(records, "dealers", ("business_date", *RAW_DEALER_COLUMNS), business_date),
     }
 
 
@@ -158,56 +159,6 @@ def archive_dates(spark: SparkSession, archive_dir: str) -> dict[str, str]:
     return out
 
 
-def _done_dates(spark: SparkSession, progress_root: str) -> set[str]:
-    if not path_exists(spark, progress_root):
-        return set()
-    rows = scan_partitioned_parquet(spark, progress_root, DATA_QUALITY_REPORT)
-    return {r.business_date for r in rows.select("business_date").distinct().collect()}
-
-
-def run_backfill(
-    spark: SparkSession,
-    archive_dir: str,
-    curated_root: str,
-    progress_root: str,
-    max_rate: float = quality.DEFAULT_MAX_REJECT_RATE,
-    register: bool = False,
-    database: str = DEFAULT_DATABASE,
-    run_prefix: str = "backfill",
-    clock=None,
-) -> DataFrame:
-    """Run the daily job for every archive in ``archive_dir``, oldest date first.
-
-    A date's quality report is written to ``progress_root`` after the date
-    finishes (passed or failed the gate), which marks it done: a restart skips
-    done dates and runs the rest. Vehicle attributes of a date come from that
-    date's and earlier archives only, so results do not depend on which dates
-    ran before. Returns the union of the dates' quality reports.
-    """
-    use_utc(spark)
-    shared_dir(spark)
-    by_date = archive_dates(spark, archive_dir)
-    done = _done_dates(spark, progress_root)
-    todo = [d for d in sorted(by_date) if d not in done]
-    if todo:
-        all_vehicles = dataset_rows(read_vehicle_health_archive(spark, archive_dir), "vehicles", RAW_VEHICLE_COLUMNS, None)
-        all_vehicles = all_vehicles.checkpoint(eager=True)
-    for d in todo:
-        now = clock() if clock else dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-        ctx = RunContext.create(d, f"{run_prefix}_{d}_{now.strftime('%Y%m%dT%H%M%S')}", now)
-        earlier = all_vehicles.where(F.col("business_date") < F.lit(d))
-        try:
-            report = run_vehicle_health(
-                spark, by_date[d], curated_root, ctx, earlier, max_rate, register=False, database=database
-            )
-        except quality.RejectRateExceeded:
-            report = _read_back(spark, curated_root, DATA_QUALITY_REPORT, d, TABLE_FIRST)
-        write_curated_parquet(report, progress_root, DATA_QUALITY_REPORT, d, TABLE_FIRST)
-    if register:
-        catalog.register_curated_tables(spark, curated_root, database, CURATED_TABLES).collect()
-    return scan_partitioned_parquet(spark, progress_root, DATA_QUALITY_REPORT)
-
-
 class ReconciliationError(RuntimeError):
     """A published date's row count differs from its staged row count."""
 
