@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.operators.cleaning import TELEMETRY_KEY, VEHICLE_ATTRIBUTES
+from fleetlake.operators.cleaning import VEHICLE_ATTRIBUTES
 from fleetlake.schemas import VEHICLE_HEALTH_ENRICHED
 
 SERVICE_ATTRIBUTES = ["service_id", "dealer_id", "service_type", "service_status", "warranty_flag", "service_duration_hours"]
@@ -106,7 +106,3 @@ def vehicle_health_enriched(
     out = enrich_with_dealer(out, dealers, by=by)
     out = flag_severity(out)
     return out.select(*VEHICLE_HEALTH_ENRICHED.columns)
-
-
-def key_columns() -> list[str]:
-    return list(TELEMETRY_KEY)

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from fleetlake.operators.cleaning import (
     TELEMETRY_KEY,
     TELEMETRY_ORDER,
-    latest_per_vin,
+    clean_vehicle_registry,
     tag_telemetry,
     tag_vehicles,
     valid_readings,
-    VEHICLE_COLUMNS,
 )
 from fleetlake.operators.ranking import top_k_per_group
 from fleetlake.operators.sequence import DEFAULT_BUCKET_SECONDS, running_max
@@ -152,16 +151,9 @@ def unknown_vehicle_readings(kept: DataFrame, raw_vehicles: DataFrame) -> DataFr
     )
 
 
-def registry_as_of(raw_vehicles: DataFrame, business_date: str) -> DataFrame:
-    valid = tag_vehicles(raw_vehicles.where(F.col("business_date") <= F.lit(business_date))).where(
-        F.col("reject_reason").isNull()
-    )
-    return latest_per_vin(valid).select(*VEHICLE_COLUMNS)
-
-
 def silent_vehicles(fleet: DataFrame, raw_vehicles: DataFrame, business_date: str) -> DataFrame:
     """Registered vehicles (as of a date) that never sent a valid reading."""
-    current = registry_as_of(raw_vehicles, business_date)
+    current = clean_vehicle_registry(raw_vehicles, business_date)
     first = first_valid_registration(raw_vehicles)
     reporting = fleet.select("vin").distinct()
     return (

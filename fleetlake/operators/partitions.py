@@ -88,10 +88,6 @@ def _discovered_with_location(spark: SparkSession, listing: DataFrame) -> DataFr
     return data.groupBy("table_name", "partition_values").agg(F.min("location").alias("location"))
 
 
-def _value(arr: str, i: int) -> Column:
-    return F.when(F.size(F.col(arr)) >= i, F.element_at(F.col(arr), i))
-
-
 def catalog_values(spark: SparkSession, catalog: DataFrame) -> DataFrame:
     """Catalog rows with their partition values as an array in key order."""
     nkeys = declared_keys(spark).select("table_name", F.size("keys").alias("_nkeys"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import cleaning, fleet, partitions, quality, sales, service
-from fleetlake.session import use_utc
+from fleetlake.session import shared_dir, use_utc
 from fleetlake.sources.tables import Feeds
 
 # Registry snapshot date used to attach models to fleet-wide analyses.
@@ -15,6 +15,7 @@ MODEL_SNAPSHOT_DATE = "2026-03-29"
 
 def _feeds(spark: SparkSession, folder: str) -> Feeds:
     use_utc(spark)
+    shared_dir(spark)
     return Feeds(spark, folder)
 
 

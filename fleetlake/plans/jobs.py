@@ -9,7 +9,6 @@ gate or reconciliation rows are ever collected to the driver.
 
 from __future__ import annotations
 
-import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +37,7 @@ from fleetlake.schemas import (
 from fleetlake.session import RunContext, check_business_date, shared_dir, use_utc
 from fleetlake.sources.archive import dataset_rows, read_vehicle_health_archive
 from fleetlake.sources.partitioned import (
-    DATE_FIRST,
     TABLE_FIRST,
-    path_exists,
     scan_partitioned_parquet,
     stage_date_slice,
     write_curated_parquet,

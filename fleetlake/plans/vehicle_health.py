@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import cleaning, enrichment, quality, summaries
-from fleetlake.session import RunContext, use_utc
+from fleetlake.session import RunContext, shared_dir, use_utc
 from fleetlake.sources.tables import Feeds
 
 DEFAULT_DATE = "2026-03-15"
@@ -25,6 +25,7 @@ def default_context(business_date: str) -> RunContext:
 
 def _feeds(spark: SparkSession, folder: str) -> Feeds:
     use_utc(spark)
+    shared_dir(spark)
     return Feeds(spark, folder)
 
 
