@@ -27,48 +27,48 @@ WATCHLIST = "WATCHLIST"
 NORMAL = "NORMAL"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """Join on ``keys`` treating NULL as equal to NULL."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def _flagged() -> Column:
     return F.col("is_critical_event") | F.col("is_warning_event")
 
 
-def repeated_warning_counts(enriched: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group: distinct vins among the group's flagged readings whose vehicle has
-    at least two flagged readings in the business date across all groups.
+def daily_vehicle_health_summary(enriched: DataFrame) -> DataFrame:
+    """One row per business date, event date, market, vehicle type and severity.
 
-    The per-vehicle total is computed on (group, vin) partial counts, at most one
-    row per group a vehicle appears in, so a hot vehicle stays a small window.
+    Readings are first reduced to one row per (group, vehicle) with partial
+    counts, sums and maxima; distinct vehicles, means and repeated-warning
+    vehicles all follow from those partials. The per-vehicle flagged total
+    across groups is a window over at most one row per group the vehicle
+    appears in, so a hot vehicle never concentrates its readings in one task.
     """
-    per_group_vin = enriched.where(_flagged()).groupBy(*keys, "vin").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("business_date", "vin")
-    with_total = per_group_vin.withColumn("_total", F.sum("_n").over(w))
-    return (
-        with_total.where(F.col("vin").isNotNull() & (F.col("_total") >= 2))
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("repeated_warning_vehicle_count"))
-    )
-
-
-def daily_vehicle_health_summary(enriched: DataFrame) -> DataFrame:
-    """One row per business date, event date, market, vehicle type and severity."""
-    main = enriched.groupBy(*SUMMARY_KEYS).agg(
-        F.count(F.lit(1)).alias("telemetry_event_count"),
-        F.count_distinct("vin").alias("affected_vehicle_count"),
-        F.count_if(F.col("is_critical_event") & F.col("dtc_code").isNotNull()).alias("critical_dtc_count"),
-        F.avg("odometer_km").alias("avg_odometer_km"),
-        F.max("odometer_km").alias("max_odometer_km"),
-        F.avg("battery_voltage").alias("avg_battery_voltage"),
-        F.avg("engine_temp_c").alias("avg_engine_temp_c"),
+    flagged = _flagged()
+    per_vin = enriched.groupBy(*SUMMARY_KEYS, "vin").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("is_critical_event") & F.col("dtc_code").isNotNull()).alias("_crit_dtc"),
+        F.count_if(flagged).alias("_flagged"),
+        F.sum("odometer_km").alias("_odo_sum"),
+        F.count("odometer_km").alias("_odo_n"),
+        F.max("odometer_km").alias("_odo_max"),
+        F.sum("battery_voltage").alias("_volt_sum"),
+        F.count("battery_voltage").alias("_volt_n"),
+        F.sum("engine_temp_c").alias("_temp_sum"),
+        F.count("engine_temp_c").alias("_temp_n"),
     )
-    repeated = repeated_warning_counts(enriched, SUMMARY_KEYS)
-    out = _null_safe_join(main, repeated, SUMMARY_KEYS).withColumn(
-        "repeated_warning_vehicle_count", F.coalesce(F.col("repeated_warning_vehicle_count"), F.lit(0)).cast("bigint")
+    per_vehicle_day = Window.partitionBy("business_date", "vin")
+    per_vin = per_vin.withColumn("_flagged_day", F.sum("_flagged").over(per_vehicle_day))
+    repeated = F.col("vin").isNotNull() & (F.col("_flagged") > 0) & (F.col("_flagged_day") >= 2)
+
+    def mean(total: str, n: str) -> Column:
+        return F.when(F.sum(n) > 0, F.sum(total) / F.sum(n))
+
+    out = per_vin.groupBy(*SUMMARY_KEYS).agg(
+        F.sum("_n").cast("bigint").alias("telemetry_event_count"),
+        F.count("vin").alias("affected_vehicle_count"),
+        F.sum("_crit_dtc").cast("bigint").alias("critical_dtc_count"),
+        mean("_odo_sum", "_odo_n").alias("avg_odometer_km"),
+        F.max("_odo_max").alias("max_odometer_km"),
+        mean("_volt_sum", "_volt_n").alias("avg_battery_voltage"),
+        mean("_temp_sum", "_temp_n").alias("avg_engine_temp_c"),
+        F.count_if(repeated).alias("repeated_warning_vehicle_count"),
     )
     return out.select(*DAILY_VEHICLE_HEALTH_SUMMARY.columns)
 
