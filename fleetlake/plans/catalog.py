@@ -87,8 +87,10 @@ def register_curated_tables(
     """Make each dataset under ``root/<table>`` queryable by name, with every partition in storage.
 
     Repeatable: an unchanged table is left alone and only gains new partitions.
-    Returns one row per table, read back through the catalog: table_name,
-    partition_count (distinct partition tuples with rows) and row_count.
+    Tables and partitions are registered when called; the returned per-table
+    summary (table_name, partition_count of distinct partition tuples with rows,
+    row_count), read back through the catalog, is lazy and scans the tables
+    only if evaluated.
     """
     ensure_database(spark, database)
     frames = []
