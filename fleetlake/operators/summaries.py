@@ -110,6 +110,20 @@ def service_kpi_summary(
     return out.select(*SERVICE_KPI_SUMMARY.columns)
 
 
+def warning_or_critical_events(count: Column, severity: Column) -> Column:
+    """Aggregate: events of rows whose severity is exactly HIGH or CRITICAL (case matters)."""
+    return F.sum(F.when(severity.isin("HIGH", "CRITICAL"), count).otherwise(F.lit(0)))
+
+
+def risk_band(critical_dtc_events: Column, high_events: Column) -> Column:
+    """First match wins: critical trouble codes, then HIGH events, else NORMAL."""
+    return (
+        F.when(critical_dtc_events > 0, F.lit(CRITICAL_ATTENTION))
+        .when(high_events > 0, F.lit(WATCHLIST))
+        .otherwise(F.lit(NORMAL))
+    )
+
+
 def vehicle_health_risk_story(summary: DataFrame) -> DataFrame:
     """Roll the daily summary up to date, model, region and country with a risk band.
 
@@ -122,16 +136,12 @@ def vehicle_health_risk_story(summary: DataFrame) -> DataFrame:
         F.sum(n).alias("telemetry_events"),
         F.sum("affected_vehicle_count").alias("affected_vehicle_groups"),
         F.sum("critical_dtc_count").alias("critical_dtc_events"),
-        F.sum(F.when(sev.isin("HIGH", "CRITICAL"), n).otherwise(F.lit(0))).alias("warning_or_critical_events"),
+        warning_or_critical_events(n, sev).alias("warning_or_critical_events"),
         F.avg("avg_battery_voltage").alias("avg_battery_voltage"),
         F.avg("avg_engine_temp_c").alias("avg_engine_temp_c"),
         F.sum(F.when(sev == "HIGH", n).otherwise(F.lit(0))).alias("_high_events"),
     )
-    band = (
-        F.when(F.col("critical_dtc_events") > 0, F.lit(CRITICAL_ATTENTION))
-        .when(F.col("_high_events") > 0, F.lit(WATCHLIST))
-        .otherwise(F.lit(NORMAL))
-    )
+    band = risk_band(F.col("critical_dtc_events"), F.col("_high_events"))
     return agg.select(
         *RISK_KEYS,
         F.col("telemetry_events").cast("bigint"),
