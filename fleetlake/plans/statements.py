@@ -769,6 +769,59 @@ FROM named
 """
 
 
+OPEN_VISIT_BACKLOG = f"""
+WITH {_SERVICE_TAGGED},
+kept AS (SELECT * FROM srv_tagged WHERE reject_reason IS NULL),
+state AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY service_id ORDER BY business_date DESC) AS rn FROM kept) WHERE rn = 1
+),
+as_of AS (SELECT CAST(CAST(max(business_date) AS DATE) + 1 AS TIMESTAMP) AS as_of FROM state),
+dealers AS ({CLEAN_DEALER_DIRECTORY}),
+open_visits AS (
+  SELECT s.*, a.as_of, (epoch_us(a.as_of) - epoch_us(s.service_open_timestamp)) / 3600000000.0 AS age_hours
+  FROM state s, as_of a WHERE s.service_status IN ('OPEN', 'IN_PROGRESS')
+)
+SELECT d.region, o.dealer_id, d.dealer_name, count(*) AS open_visit_count,
+       count(*) FILTER (WHERE o.service_status = 'IN_PROGRESS') AS in_progress_count,
+       min(o.service_open_timestamp) AS oldest_open_timestamp, avg(o.age_hours) AS avg_age_hours,
+       max(o.age_hours) AS max_age_hours, max(o.as_of) AS as_of
+FROM open_visits o LEFT JOIN dealers d ON o.dealer_id = d.dealer_id
+GROUP BY d.region, o.dealer_id, d.dealer_name
+"""
+
+_SENSOR_VALUE_CHECKS = "\n  UNION ALL ".join(
+    f"SELECT business_date, '{c}' AS field, {_txt(c)} AS value FROM invalid_rows "
+    f"WHERE {_txt(c)} IS NOT NULL AND p_{c} IS NULL"
+    for c in _SENSORS
+)
+
+INVALID_VALUE_PROFILE = f"""
+WITH typed AS (
+  SELECT *, upper({_txt('vin')}) AS p_vin, {_ts('event_timestamp')} AS p_ts,
+         {', '.join(f'{_num(c)} AS p_{c}' for c in _SENSORS)},
+         upper({_txt('severity')}) AS p_severity, upper({_txt('country')}) AS p_country
+  FROM telemetry_readings
+),
+invalid_rows AS (
+  SELECT * FROM typed
+  WHERE p_vin IS NOT NULL AND p_ts IS NOT NULL AND (
+        {' OR '.join(f'({_txt(c)} IS NOT NULL AND p_{c} IS NULL)' for c in _SENSORS)}
+        OR (p_severity IS NOT NULL AND p_severity NOT IN ('LOW', 'MEDIUM', 'HIGH', 'CRITICAL'))
+        OR (p_country IS NOT NULL AND NOT regexp_full_match(p_country, '[A-Z]{{2}}')))
+),
+checks AS (
+  {_SENSOR_VALUE_CHECKS}
+  UNION ALL SELECT business_date, 'severity', {_txt('severity')} FROM invalid_rows
+  WHERE p_severity IS NOT NULL AND p_severity NOT IN ('LOW', 'MEDIUM', 'HIGH', 'CRITICAL')
+  UNION ALL SELECT business_date, 'country', {_txt('country')} FROM invalid_rows
+  WHERE p_country IS NOT NULL AND NOT regexp_full_match(p_country, '[A-Z]{{2}}')
+)
+SELECT field, value, count(*) AS reading_count, min(business_date) AS first_business_date,
+       max(business_date) AS last_business_date
+FROM checks GROUP BY field, value
+"""
+
+
 # Oracle statements by query name.
 STATEMENTS = {
     "fleet_readings": FLEET_READINGS,
@@ -815,4 +868,6 @@ STATEMENTS = {
     "find_new_partitions": FIND_NEW_PARTITIONS,
     "stale_registered_partitions": STALE_REGISTERED_PARTITIONS,
     "storage_layout_anomalies": STORAGE_LAYOUT_ANOMALIES,
+    "open_visit_backlog": OPEN_VISIT_BACKLOG,
+    "invalid_value_profile": INVALID_VALUE_PROFILE,
 }
