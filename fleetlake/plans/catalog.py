@@ -42,14 +42,14 @@ def _column_ddl(spec: TableSpec, keys: tuple[str, ...]) -> str:
     return ", ".join(cols)
 
 
-def create_table(
+def ensure_table(
     spark: SparkSession, database: str, spec: TableSpec, location: str, keys: tuple[str, ...] | None = None,
     replace_if_changed: bool = True,
-) -> str:
+) -> bool:
     """Create (or, when its columns changed, re-create) an external partitioned Parquet table.
 
     Dropping an external table keeps its files, so a changed definition is
-    replaced without touching data. Returns the qualified name.
+    replaced without touching data. Returns True when the table was (re)created.
     """
     keys = spec.partition_keys if keys is None else keys
     name = qualified(database, spec.name)
@@ -67,7 +67,69 @@ def create_table(
             f"CREATE TABLE IF NOT EXISTS {name} ({_column_ddl(spec, keys)}) USING parquet{parts} "
             f"LOCATION {_sql_string(location)}"
         )
-    return name
+    return not exists
+
+
+def create_table(
+    spark: SparkSession, database: str, spec: TableSpec, location: str, keys: tuple[str, ...] | None = None,
+    replace_if_changed: bool = True,
+) -> str:
+    """``ensure_table``, returning the qualified table name."""
+    ensure_table(spark, database, spec, location, keys, replace_if_changed)
+    return qualified(database, spec.name)
+
+
+def add_date_partitions(spark: SparkSession, table: str, spec: TableSpec, root: str, business_date: str) -> int:
+    """Register the partitions of one business date found under a table-first ``root``.
+
+    Only that date's folder is listed (a metadata call), not every partition of
+    the table; partitions already registered are left alone. Returns the number
+    of partition specs offered.
+    """
+    from urllib.parse import unquote
+
+    from fleetlake.sources.partitioned import path_exists
+
+    d = check_business_date(business_date)
+    date_dir = f"{root.rstrip('/')}/business_date={d}"
+    if not path_exists(spark, date_dir):
+        return 0
+    sub = [k for k in spec.partition_keys if k != "business_date"]
+    specs = []
+    if not sub:
+        specs.append({"business_date": d})
+    else:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(date_dir)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(sub[0] + "="):
+                specs.append({"business_date": d, sub[0]: unquote(name.split("=", 1)[1])})
+    for ps in specs:
+        parts = ", ".join(f"{quote(k)} = {_sql_string(v)}" for k, v in ps.items())
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({parts})")
+    spark.catalog.refreshTable(table)
+    return len(specs)
+
+
+def register_date(
+    spark: SparkSession, root: str, database: str, specs: tuple[TableSpec, ...], business_date: str
+) -> None:
+    """Daily registration: make sure each table exists with its definition and add one date's partitions.
+
+    A table that is new (or was redefined) recovers all partitions in storage
+    once; otherwise only the date's folder is listed.
+    """
+    ensure_database(spark, database)
+    for spec in specs:
+        location = f"{root.rstrip('/')}/{spec.name}"
+        created = ensure_table(spark, database, spec, location)
+        name = qualified(database, spec.name)
+        if created:
+            recover_partitions(spark, name)
+        else:
+            add_date_partitions(spark, name, spec, location, business_date)
 
 
 def recover_partitions(spark: SparkSession, table: str) -> None:

@@ -138,7 +138,7 @@ def run_vehicle_health(
     _write(summaries.service_kpi_summary(visits, vehicles, dealers), curated_root, SERVICE_KPI_SUMMARY, d, layout)
 
     if register and layout == TABLE_FIRST:
-        catalog.register_curated_tables(spark, curated_root, database, CURATED_TABLES)
+        catalog.register_date(spark, curated_root, database, CURATED_TABLES, d)
     return _read_back(spark, curated_root, DATA_QUALITY_REPORT, d, layout)
 
 
