@@ -121,14 +121,16 @@ def register_date(
     A table that is new (or was redefined) recovers all partitions in storage
     once; otherwise only the date's folder is listed.
     """
+    from fleetlake.sources.partitioned import path_exists
+
     ensure_database(spark, database)
     for spec in specs:
         location = f"{root.rstrip('/')}/{spec.name}"
         created = ensure_table(spark, database, spec, location)
         name = qualified(database, spec.name)
-        if created:
+        if created and path_exists(spark, location):
             recover_partitions(spark, name)
-        else:
+        elif not created:
             add_date_partitions(spark, name, spec, location, business_date)
 
 
@@ -154,11 +156,15 @@ def register_curated_tables(
     row_count), read back through the catalog, is lazy and scans the tables
     only if evaluated.
     """
+    from fleetlake.sources.partitioned import path_exists
+
     ensure_database(spark, database)
     frames = []
     for spec in specs:
-        name = create_table(spark, database, spec, f"{root.rstrip('/')}/{spec.name}")
-        recover_partitions(spark, name)
+        location = f"{root.rstrip('/')}/{spec.name}"
+        name = create_table(spark, database, spec, location)
+        if path_exists(spark, location):  # a table never written yet has no partitions
+            recover_partitions(spark, name)
         t = spark.table(name)
         frames.append(
             t.agg(
