@@ -11,11 +11,7 @@ contributes is bounded by the square of the distinct codes it reported, which
 is limited by the code vocabulary, not by the number of readings; a vehicle
 that sends many readings spreads over its days.
 
-Components are found by iterative minimum-label propagation on DataFrames:
-each round every code takes the least label among itself and its neighbours.
-Rounds stop when no label changes (at most the graph's diameter); each
-round's labels are checkpointed to the shared folder, which keeps the lineage
-flat and lets a lost executor recompute only one round.
+Groups come from the shared component search, which runs until nothing changes.
 """
 
 from __future__ import annotations
@@ -23,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+from fleetlake.operators.components import connected_components
 
 
 def code_links(fleet: DataFrame, min_support: int = 3) -> DataFrame:
@@ -39,34 +35,14 @@ def code_links(fleet: DataFrame, min_support: int = 3) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label): label is the least node of the node's component.
-
-    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    return labels
-
-
 def dtc_cooccurrence_groups(fleet: DataFrame, min_support: int = 3) -> DataFrame:
     """One row per code: its group's least code and the group's size."""
     codes = fleet.where(F.col("dtc_code").isNotNull()).select(F.col("dtc_code").alias("node")).distinct()
     links = code_links(fleet, min_support).select(F.col("code_a").alias("src"), F.col("code_b").alias("dst"))
-    labels = connected_components(codes, links)
+    grouped = connected_components(links)
+    labels = codes.join(grouped, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("dtc_code"), F.col("label").alias("group_code"), F.col("group_size").cast("bigint")
