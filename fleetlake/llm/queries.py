@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from fleetlake.llm.exact_dedup import exact_duplicates
 from fleetlake.llm.mixing import mix_sources
 from fleetlake.llm.packing import pack_documents
+from fleetlake.llm.quality import quality_scores
 from fleetlake.llm.sharding import shard_documents
 from fleetlake.llm.simhash import simhash_duplicates
+from fleetlake.llm.vector_dedup import vector_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +45,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from the labels table."""
+    return quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors of equal label."""
+    return vector_duplicates(_table(spark, folder, "embeddings"))
