@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from fleetlake.llm.exact_dedup import exact_duplicates
 from fleetlake.llm.mixing import mix_sources
 from fleetlake.llm.packing import pack_documents
+from fleetlake.llm.private_data import private_data
 from fleetlake.llm.quality import quality_scores
 from fleetlake.llm.sharding import shard_documents
 from fleetlake.llm.simhash import simhash_duplicates
+from fleetlake.llm.suffix_dedup import repeated_passages
+from fleetlake.llm.unit_dedup import repeated_units
 from fleetlake.llm.vector_dedup import vector_duplicates
 
 
@@ -55,3 +58,18 @@ def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-duplicate vectors of equal label."""
     return vector_duplicates(_table(spark, folder, "embeddings"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and credentials in every document."""
+    return private_data(_table(spark, folder, "documents"))
+
+
+def repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of every document whose lines and sentences appear earlier."""
+    return repeated_units(_table(spark, folder, "documents"))
+
+
+def repeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that repeat an earlier one, in every document."""
+    return repeated_passages(_table(spark, folder, "documents"))
