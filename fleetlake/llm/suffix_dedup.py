@@ -77,14 +77,18 @@ def _places(window: int):
 
 
 def _suffixes(min_words: int):
-    """Each place with the words from it on, and those before it in reverse, as four bytes a word."""
+    """Each place with the words from it on, and those before it in reverse, as four bytes a word.
+
+    A passage's first place has at most ``min_words - KEY`` of its words before it.
+    """
+    before = min_words - KEY
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for key, text, places in zip(rows["id"], rows["text"], rows["places"], strict=True):
                 words = word_hashes(text).astype(">u4")
                 right = [words[p : p + min_words].tobytes() for p in places]
-                left = [words[max(0, p - min_words) : p][::-1].tobytes() for p in places]
+                left = [words[max(0, p - before) : p][::-1].tobytes() for p in places]
                 yield pd.DataFrame({"id": key, "place": places, "right": right, "left": left})
 
     return run
@@ -160,9 +164,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     places = plain.mapInPandas(_places(min_words - KEY + 1), f"id {kind}, place int, key bigint")
     place = F.struct("id", "place")
     shared = places.groupBy("key").agg(F.min(place).alias("a"), F.max(place).alias("b")).where(F.col("a") != F.col("b"))
-    wanted = places.join(shared.select("key"), "key").groupBy("id").agg(F.collect_set("place").alias("places"))
-    suffixes = checkpointed(
-        plain.join(wanted, "id").mapInPandas(_suffixes(min_words), f"id {kind}, place int, right binary, left binary")
+    # Stored apart from its grouping, so that adaptive execution can split a key that many documents have.
+    wanted = places.join(checkpointed(shared.select("key")), "key").groupBy("id").agg(F.collect_set("place").alias("places"))
+    suffixes = plain.join(wanted, "id").mapInPandas(
+        _suffixes(min_words), f"id {kind}, place int, right binary, left binary"
     )
     order = ["right", "left", "id", "place"]
     columns = f"id {kind}, place int, start int, end int, part int, run bigint, left binary, right binary"
@@ -171,7 +176,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     )
     runs = _connected_runs(found, min_words)
     first = runs.groupBy("part", "run").agg(F.min(place).alias("first"))
-    repeats = runs.join(first, ["part", "run"]).where(place != F.col("first"))
+    repeats = runs.join(checkpointed(first), ["part", "run"]).where(place != F.col("first"))
     return _united(repeats.select("id", "start", "end", F.col("first.id").alias("first_id"))).withColumnRenamed("id", key)
 
 
