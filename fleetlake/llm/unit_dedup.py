@@ -17,6 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.session import checkpointed
+
 
 #: Up to a line's end, or a stop that white space follows.
 _UNIT = re.compile(r"[^\n.!?]+(?:[.!?]+(?!\s|\Z)[^\n.!?]*)*[.!?]*|[.!?]+")
@@ -68,7 +70,8 @@ def repeated_units(docs: DataFrame, key: str = "doc_id", text: str = "text", min
         .where(F.col("first") != F.col("last"))
         .select("digest", "first")
     )
-    again = units.join(firsts, "digest").where(place != F.col("first"))
+    # Stored apart from its grouping, so that adaptive execution can split a line that many documents have.
+    again = units.join(checkpointed(firsts), "digest").where(place != F.col("first"))
     again = again.select("id", "unit", "start", "end", "words", F.col("first.id").alias("first_id")).distinct()
     run = F.col("unit") - F.row_number().over(Window.partitionBy("id").orderBy("unit"))
     return (
