@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import without
+from fleetlake.llm.common import shuffle_width, without
 from fleetlake.operators.components import connected_components
 from fleetlake.session import checkpointed
 
@@ -88,7 +88,8 @@ def near_prints(prints: DataFrame) -> DataFrame:
     bit = lambda i: F.expr(f"shiftleft(1L, {i})")
     flips = F.array(F.lit(0).cast("bigint"), *[bit(i) for i in range(64)])
     met = (
-        prints.select("print", F.explode(flips).alias("flip"))
+        prints.repartition(shuffle_width(prints), "print")
+        .select("print", F.explode(flips).alias("flip"))
         .groupBy(F.col("print").bitwiseXOR(F.col("flip")).alias("value"))
         .agg(F.bit_or("flip").alias("flips"), F.max(F.col("flip") == 0).alias("itself"))
         .where((F.bit_count("flips") + F.col("itself").cast("int")) > 1)
