@@ -75,7 +75,7 @@ def parse_int(text: Column | str) -> Column:
 def parse_whole_number(text: Column | str) -> Column:
     """Parse a decimal whose value is whole ('2', '2.0', '2e0') as an int, else NULL."""
     t = _col(text)
-    d = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,6)"))
+    d = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,18)"))
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 
@@ -108,5 +108,6 @@ def round_half_up(c: Column | str, scale: int = 2) -> Column:
 
 
 def percent_decode(text: Column | str) -> Column:
-    """Decode %XX escapes of a partition folder value; '+' stays literal."""
-    return F.try_url_decode(F.replace(_col(text), F.lit("+"), F.lit("%2B")))
+    """Decode %XX escapes of a partition folder value; '+' and any other '%' stay literal."""
+    escaped = F.regexp_replace(_col(text), "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

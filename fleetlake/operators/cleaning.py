@@ -184,7 +184,7 @@ def tag_service_events(raw: DataFrame) -> DataFrame:
             | _present_but_invalid(c("_labor_text"), c("labor_hours"))
             | _present_but_invalid(c("_cost_text"), c("parts_cost")),
         ),
-        (OUT_OF_RANGE, (c("labor_hours") < 0) | (c("parts_cost") < 0)),
+        (OUT_OF_RANGE, (c("labor_hours") < 0) | (parse_finite_double("_cost_text") < 0)),
         (CLOSE_BEFORE_OPEN, c("service_close_timestamp") < c("service_open_timestamp")),
     ]
     tagged = (

@@ -17,18 +17,6 @@ from fleetlake.schemas import VEHICLE_HEALTH_ENRICHED
 
 SERVICE_ATTRIBUTES = ["service_id", "dealer_id", "service_type", "service_status", "warranty_flag", "service_duration_hours"]
 DEALER_ATTRIBUTES = ["dealer_name", "region", "dealer_tier"]
-# Largest dimension that is shipped whole to every task.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``dim`` only when it holds at most ``max_rows`` rows.
-
-    The check is a bounded count (it stops caring after ``max_rows + 1`` rows);
-    a larger dimension falls back to a shuffled join.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
 
 
 def flag_severity(readings: DataFrame) -> DataFrame:
@@ -79,13 +67,9 @@ def enrich_with_service(readings: DataFrame, services: DataFrame, by: tuple[str,
     return readings.join(latest_visit_per_vehicle(services, by), on=["vin", *by], how="left")
 
 
-def enrich_with_dealer(
-    readings: DataFrame, dealers: DataFrame, broadcast_check: bool = True, by: tuple[str, ...] = ()
-) -> DataFrame:
+def enrich_with_dealer(readings: DataFrame, dealers: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Attach dealer name, region and tier through ``dealer_id``; the dealer's country is not added."""
     dim = dealers.select("dealer_id", *by, *DEALER_ATTRIBUTES)
-    if broadcast_check:
-        dim = bounded_broadcast(dim)
     return readings.join(dim, on=["dealer_id", *by], how="left")
 
 

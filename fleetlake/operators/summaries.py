@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.operators.enrichment import bounded_broadcast
 from fleetlake.schemas import DAILY_VEHICLE_HEALTH_SUMMARY, SERVICE_KPI_SUMMARY
 
 SUMMARY_KEYS = [
@@ -99,7 +98,7 @@ def service_kpi_summary(
     """
     veh = vehicles.select("vin", *by, "model", "model_year", "powertrain")
     dlr = dealers.select("dealer_id", *by, "dealer_name", "country", "region", "dealer_tier")
-    joined = visits.join(veh, ["vin", *by], "left").join(bounded_broadcast(dlr), ["dealer_id", *by], "left")
+    joined = visits.join(veh, ["vin", *by], "left").join(dlr, ["dealer_id", *by], "left")
     out = joined.groupBy(*KPI_KEYS).agg(
         F.count(F.lit(1)).alias("service_event_count"),
         F.avg("service_duration_hours").alias("avg_service_duration_hours"),
