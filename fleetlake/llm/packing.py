@@ -71,10 +71,9 @@ def pack_documents(
         raise ValueError("a batch must hold the longest sequence")
     cells = shuffle_width(docs)
     cell = F.pmod(F.xxhash64("id", "sequence"), F.lit(cells)).alias("cell")
-    n = word_count(text)
-    last = (F.ceil(n / max_tokens) - 1).cast("int")
-    parts = F.explode(F.sequence(F.lit(0), last))
-    sizes = docs.where(n > 0).select(F.col(key).alias("id"), n.alias("words"), parts.alias("sequence"))
+    words = checkpointed(docs.select(F.col(key).alias("id"), word_count(text).alias("words"))).where("words > 0")
+    last = (F.ceil(F.col("words") / max_tokens) - 1).cast("int")
+    sizes = words.select("id", "words", F.explode(F.sequence(F.lit(0), last)).alias("sequence"))
     length = F.least(F.lit(max_tokens), F.col("words") - F.col("sequence") * max_tokens).cast("int")
     lengths = checkpointed(sizes.groupBy(length.alias("n_tokens"), cell).agg(F.count(F.lit(1)).alias("n")))
 
@@ -92,12 +91,13 @@ def pack_documents(
         .select("bucket_tokens", "cell", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
     )
     tokens = F.regexp_extract_all(text_of(text), F.lit(rf"[\x20\x09-\x0D]*{WORD}(?:[\x20\x09-\x0D]+\z)?"), F.lit(0))
+    # The outer form keeps Spark from testing for emptiness first, which would split every text twice.
     sequences = (
-        docs.select(F.col(key).alias("id"), tokens.alias("tokens"))
-        .where(F.size("tokens") > 0)
+        docs.where(text_of(text).rlike(WORD))
+        .select(F.col(key).alias("id"), tokens.alias("tokens"))
         .select(
             "id",
-            F.posexplode(
+            F.posexplode_outer(
                 F.transform(
                     F.sequence(F.lit(0), F.floor((F.size("tokens") - 1) / max_tokens).cast("int")),
                     lambda i: F.slice("tokens", i * max_tokens + 1, max_tokens),
