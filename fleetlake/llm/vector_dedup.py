@@ -122,7 +122,7 @@ def vector_duplicates(
     vector: str = "embedding",
     label: str = "label",
     min_cosine: float = 0.93,
-    pivots: int = 512,
+    pivots: int = 1024,
     prefix: int = 6,
 ) -> DataFrame:
     """One row per row of ``vectors``: its links and the group they form.
