@@ -11,7 +11,10 @@ construction.
 Duplicates are resolved with a window partitioned by the business key (plus
 the business date), ordered by the remaining cleaned columns with NULLs last.
 The key includes the event time, so even a vehicle that sends a large share of
-all readings spreads over many window partitions.
+all readings spreads over many window partitions. Invalid records often share a
+missing key: ``tag_*`` spreads them by a hash of the whole record, and the
+``kept_*`` functions, which return clean records only, drop them before the
+shuffle. ``check_*`` applies the rules alone, without looking for duplicates.
 """
 
 from __future__ import annotations
@@ -88,14 +91,28 @@ def _raw_struct(df: DataFrame, columns: tuple[str, ...]) -> Column:
 def _mark_duplicates(tagged: DataFrame, partition: list[str], order: list[Column]) -> DataFrame:
     """Turn valid records that are not the first of their key into ``duplicate``."""
     valid = F.col("reject_reason").isNull()
-    w = Window.partitionBy(valid.alias("_valid"), *partition).orderBy(*order)
+    invalid_record = F.when(~valid, F.xxhash64("_raw"))
+    w = Window.partitionBy(invalid_record, *partition).orderBy(*order)
     return tagged.withColumn(
         "reject_reason",
         F.when(valid & (F.row_number().over(w) > 1), F.lit(DUPLICATE)).otherwise(F.col("reject_reason")),
     )
 
 
-def tag_telemetry(raw: DataFrame) -> DataFrame:
+def _nulls_last(columns: list[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in columns]
+
+
+def _first_of_key(checked: DataFrame, partition: list[str], order: list[str]) -> DataFrame:
+    """The valid records that ``_mark_duplicates`` would leave as they are."""
+    w = Window.partitionBy(*partition).orderBy(*_nulls_last(order))
+    valid = checked.where(F.col("reject_reason").isNull())
+    # One shuffle on the business key serves this window and any later one across business dates.
+    keyed = valid.repartition(*[c for c in partition if c != "business_date"])
+    return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def check_telemetry(raw: DataFrame) -> DataFrame:
     """Type and validate raw readings; one row per input record."""
     text = {c: clean_text(F.col(c)) for c in SENSOR_COLUMNS}
     parsed = {c: parse_finite_double(text[c]) for c in SENSOR_COLUMNS}
@@ -130,21 +147,23 @@ def tag_telemetry(raw: DataFrame) -> DataFrame:
         ),
         (OUT_OF_RANGE, F.col("odometer_km") < 0),
     ]
-    tagged = typed.withColumn("reject_reason", first_failure(rules)).withColumn(
+    checked = typed.withColumn("reject_reason", first_failure(rules)).withColumn(
         "event_date", utc_date("event_timestamp")
     )
-    # One shuffle on the reading key serves both the per-batch duplicate window
-    # and any later window or aggregation on the key (e.g. across batches).
-    tagged = tagged.repartition(*TELEMETRY_KEY)
-    tagged = _mark_duplicates(
-        tagged,
-        ["business_date", *TELEMETRY_KEY],
-        [F.col(c).asc_nulls_last() for c in TELEMETRY_ORDER],
-    )
-    return tagged.drop("_ts_text", *[f"_{c}_text" for c in SENSOR_COLUMNS])
+    return checked.drop("_ts_text", *[f"_{c}_text" for c in SENSOR_COLUMNS])
 
 
-def tag_service_events(raw: DataFrame) -> DataFrame:
+def tag_telemetry(raw: DataFrame) -> DataFrame:
+    """``check_telemetry`` with duplicates marked per business date."""
+    return _mark_duplicates(check_telemetry(raw), ["business_date", *TELEMETRY_KEY], _nulls_last(TELEMETRY_ORDER))
+
+
+def kept_telemetry(raw: DataFrame) -> DataFrame:
+    """Each business date's clean readings."""
+    return _first_of_key(check_telemetry(raw), ["business_date", *TELEMETRY_KEY], TELEMETRY_ORDER)
+
+
+def check_service_events(raw: DataFrame) -> DataFrame:
     """Type and validate raw service visit records; one row per input record."""
     open_text = clean_text("service_open_timestamp")
     close_text = clean_text("service_close_timestamp")
@@ -187,19 +206,26 @@ def tag_service_events(raw: DataFrame) -> DataFrame:
         (OUT_OF_RANGE, (c("labor_hours") < 0) | (parse_finite_double("_cost_text") < 0)),
         (CLOSE_BEFORE_OPEN, c("service_close_timestamp") < c("service_open_timestamp")),
     ]
-    tagged = (
+    checked = (
         typed.withColumn("reject_reason", first_failure(rules))
         .withColumn("service_date", utc_date("service_open_timestamp"))
         .withColumn("service_duration_hours", hours_between("service_open_timestamp", "service_close_timestamp"))
     )
-    tagged = _mark_duplicates(
-        tagged.repartition("service_id"), ["business_date", "service_id"], [F.col(x).asc_nulls_last() for x in SERVICE_ORDER]
-    )
-    return tagged.drop("_open_text", "_close_text", "_flag_text", "_labor_text", "_cost_text")
+    return checked.drop("_open_text", "_close_text", "_flag_text", "_labor_text", "_cost_text")
 
 
-def tag_vehicles(raw: DataFrame) -> DataFrame:
-    """Type and validate raw registry records; duplicates are resolved per business date."""
+def tag_service_events(raw: DataFrame) -> DataFrame:
+    """``check_service_events`` with duplicates marked per business date."""
+    return _mark_duplicates(check_service_events(raw), ["business_date", "service_id"], _nulls_last(SERVICE_ORDER))
+
+
+def kept_service_events(raw: DataFrame) -> DataFrame:
+    """Each business date's clean visits."""
+    return _first_of_key(check_service_events(raw), ["business_date", "service_id"], SERVICE_ORDER)
+
+
+def check_vehicles(raw: DataFrame) -> DataFrame:
+    """Type and validate raw registry records; one row per input record."""
     year_text = clean_text("model_year")
     date_text = clean_text("warranty_start_date")
     typed = raw.select(
@@ -222,9 +248,17 @@ def tag_vehicles(raw: DataFrame) -> DataFrame:
         (INVALID_TIMESTAMP, _present_but_invalid(c("_date_text"), c("warranty_start_date"))),
         (INVALID_VALUE, _present_but_invalid(c("_year_text"), c("model_year"))),
     ]
-    tagged = typed.withColumn("reject_reason", first_failure(rules))
-    tagged = _mark_duplicates(tagged, ["business_date", "vin"], [F.col(x).asc_nulls_last() for x in VEHICLE_ORDER])
-    return tagged.drop("_year_text", "_date_text")
+    return typed.withColumn("reject_reason", first_failure(rules)).drop("_year_text", "_date_text")
+
+
+def tag_vehicles(raw: DataFrame) -> DataFrame:
+    """``check_vehicles`` with duplicates marked per business date."""
+    return _mark_duplicates(check_vehicles(raw), ["business_date", "vin"], _nulls_last(VEHICLE_ORDER))
+
+
+def kept_vehicles(raw: DataFrame) -> DataFrame:
+    """Each business date's clean registry records."""
+    return _first_of_key(check_vehicles(raw), ["business_date", "vin"], VEHICLE_ORDER)
 
 
 def tag_dealers(raw: DataFrame) -> DataFrame:
@@ -244,7 +278,7 @@ def tag_dealers(raw: DataFrame) -> DataFrame:
         upper_text("dealer_tier").alias("dealer_tier"),
     )
     tagged = typed.withColumn("reject_reason", first_failure([(MISSING_KEY, F.col("dealer_id").isNull())]))
-    return _mark_duplicates(tagged, [*dated, "dealer_id"], [F.col(x).asc_nulls_last() for x in DEALER_ORDER])
+    return _mark_duplicates(tagged, [*dated, "dealer_id"], _nulls_last(DEALER_ORDER))
 
 
 def tag_sales(raw: DataFrame) -> DataFrame:
@@ -326,7 +360,7 @@ def clean_telemetry_from_tagged(tagged: DataFrame, ctx: RunContext) -> DataFrame
 
 def clean_telemetry(raw: DataFrame, ctx: RunContext) -> DataFrame:
     """Clean telemetry of one business date: typed, validated, one row per reading key."""
-    return clean_telemetry_from_tagged(tag_telemetry(for_date(raw, ctx.business_date)), ctx)
+    return clean_telemetry_from_tagged(kept_telemetry(for_date(raw, ctx.business_date)), ctx)
 
 
 def clean_service_events_from_tagged(tagged: DataFrame, ctx: RunContext) -> DataFrame:
@@ -337,7 +371,7 @@ def clean_service_events_from_tagged(tagged: DataFrame, ctx: RunContext) -> Data
 
 def clean_service_events(raw: DataFrame, ctx: RunContext) -> DataFrame:
     """Clean service visits of one business date: typed, validated, one row per service_id."""
-    return clean_service_events_from_tagged(tag_service_events(for_date(raw, ctx.business_date)), ctx)
+    return clean_service_events_from_tagged(kept_service_events(for_date(raw, ctx.business_date)), ctx)
 
 
 VEHICLE_COLUMNS = ["vin", *VEHICLE_ATTRIBUTES, "business_date", "source_file"]
@@ -348,10 +382,9 @@ def clean_vehicle_registry(raw: DataFrame, business_date: str) -> DataFrame:
 
     A later record replaces an earlier one entirely, NULLs included.
     """
-    valid = tag_vehicles(raw.where(F.col("business_date") <= F.lit(business_date))).where(
-        F.col("reject_reason").isNull()
-    )
-    return latest_per_vin(valid).select(*VEHICLE_COLUMNS)
+    # The newest batch's first record in order is also the kept copy of that batch.
+    checked = check_vehicles(raw.where(F.col("business_date") <= F.lit(business_date)))
+    return latest_per_vin(checked.where(F.col("reject_reason").isNull())).select(*VEHICLE_COLUMNS)
 
 
 def latest_per_vin(valid: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from fleetlake.operators.cleaning import (
     TELEMETRY_KEY,
     TELEMETRY_ORDER,
+    check_vehicles,
     clean_vehicle_registry,
-    tag_telemetry,
-    tag_vehicles,
+    kept_telemetry,
     valid_readings,
 )
 from fleetlake.operators.ranking import top_k_per_group
@@ -30,7 +30,7 @@ FLEET_COLUMNS = [
 
 def kept_readings_all_dates(raw: DataFrame) -> DataFrame:
     """Each business date's clean readings (one kept copy per key and date), all dates."""
-    return valid_readings(tag_telemetry(raw))
+    return valid_readings(kept_telemetry(raw))
 
 
 def first_delivery(kept: DataFrame) -> DataFrame:
@@ -135,19 +135,17 @@ def vehicle_daily_sensor_profile(fleet: DataFrame) -> DataFrame:
 
 def first_valid_registration(raw_vehicles: DataFrame) -> DataFrame:
     """Per vin: the earliest business date with a valid registry record."""
-    tagged = tag_vehicles(raw_vehicles)
-    valid = tagged.where(F.col("reject_reason").isNull() | (F.col("reject_reason") == "duplicate"))
+    valid = check_vehicles(raw_vehicles).where(F.col("reject_reason").isNull())
     return valid.groupBy("vin").agg(F.min("business_date").alias("first_registered"))
 
 
 def unknown_vehicle_readings(kept: DataFrame, raw_vehicles: DataFrame) -> DataFrame:
     """Clean readings whose vin had no valid registry record on or before their batch date."""
-    first = first_valid_registration(raw_vehicles)
+    counts = kept.groupBy("business_date", "vin").agg(F.count(F.lit(1)).alias("reading_count"))
     return (
-        kept.join(first, "vin", "left")
+        counts.join(first_valid_registration(raw_vehicles), "vin", "left")
         .where(F.col("first_registered").isNull() | (F.col("first_registered") > F.col("business_date")))
-        .groupBy("business_date", "vin")
-        .agg(F.count(F.lit(1)).alias("reading_count"))
+        .select("business_date", "vin", "reading_count")
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.cleaning import (
     DUPLICATE,
+    check_telemetry,
     for_date,
     tag_dealers,
     tag_service_events,
@@ -217,7 +218,7 @@ def invalid_value_profile(telemetry: DataFrame) -> DataFrame:
     from fleetlake.operators.cleaning import COUNTRY_PATTERN, SEVERITY_LEVELS
     from fleetlake.schemas import SENSOR_COLUMNS
 
-    tagged = tag_telemetry(telemetry).where(F.col("reject_reason") == "invalid_value")
+    tagged = check_telemetry(telemetry).where(F.col("reject_reason") == "invalid_value")
     checks = []
     for c in SENSOR_COLUMNS:
         text = clean_text(F.col(f"_raw.{c}"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.operators.ranking import top_k_per_group
+from fleetlake.session import checkpointed
 
 
 def money_sum(c: str) -> Column:
@@ -85,3 +86,31 @@ def approx_sales_distinct_customers_by_month(clean: DataFrame, rsd: float = 0.01
         F.count(F.lit(1)).alias("line_count"),
         F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customer_count"),
     )
+
+
+def products_bought_together(clean: DataFrame) -> DataFrame:
+    """Pairs of products in the same order, with how much more often than by chance.
+
+    An order holds each product once. The distinct rows are stored, so that
+    adaptive execution can split an order of very many products.
+    """
+    lines = clean.where(F.col("product_name").isNotNull())
+    bought = checkpointed(lines.select("order_id", F.col("product_name").alias("product")).distinct())
+    orders = bought.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    total = bought.agg(F.count_distinct("order_id")).scalar()
+    pairs = (
+        bought.withColumnRenamed("product", "product_a")
+        .join(bought.withColumnRenamed("product", "product_b"), "order_id")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("order_count"))
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    both, with_a, with_b = F.col("order_count"), F.col("orders_a"), F.col("orders_b")
+    return pairs.select(
+        "product_a", "product_b", "order_count",
+        (both / with_a).alias("confidence_a_to_b"),
+        (both / with_b).alias("confidence_b_to_a"),
+        (both.cast("double") * total / (with_a.cast("double") * with_b)).alias("lift"),
+    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.operators.cleaning import VEHICLE_ATTRIBUTES, tag_service_events, tag_vehicles
+from fleetlake.functions import utc_date
+from fleetlake.operators.cleaning import VEHICLE_ATTRIBUTES, kept_service_events, kept_vehicles
 from fleetlake.operators.ranking import top_k_per_group
 
 VISIT_STATE_COLUMNS = [
@@ -16,7 +17,7 @@ VISIT_STATE_COLUMNS = [
 
 def kept_visits_all_dates(raw_visits: DataFrame) -> DataFrame:
     """Each business date's clean visits (one kept copy per service_id and date)."""
-    return tag_service_events(raw_visits).where(F.col("reject_reason").isNull())
+    return kept_service_events(raw_visits)
 
 
 def merge_visit_state(kept_visits: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def vehicle_registry_history(raw_vehicles: DataFrame) -> DataFrame:
     attributes form one version. The window is per vin over its business dates
     only, so its size is bounded by the number of dates, not of readings.
     """
-    kept = tag_vehicles(raw_vehicles).where(F.col("reject_reason").isNull())
+    kept = kept_vehicles(raw_vehicles)
     w = Window.partitionBy("vin").orderBy("business_date")
     prev = F.struct(*[F.lag(c).over(w).alias(c) for c in VEHICLE_ATTRIBUTES])
     cur = F.struct(*[F.col(c) for c in VEHICLE_ATTRIBUTES])
@@ -130,3 +131,66 @@ def open_visit_backlog(visit_state: DataFrame, dealers: DataFrame) -> DataFrame:
             F.max("as_of").alias("as_of"),
         )
     )
+
+
+def dealer_repeat_visits(visit_state: DataFrame, days: int = 30) -> DataFrame:
+    """Closed visits after which the vehicle came back to the same dealer within ``days`` days.
+
+    Openings are reduced to one row per vehicle, dealer and day, and each closed
+    visit looks at the days of its own window, so busy pairs of vehicle and
+    dealer are not joined with themselves in full.
+    """
+    pair, opened = ["vin", "dealer_id"], F.col("service_open_timestamp")
+    openings = (
+        visit_state.where(F.col("dealer_id").isNotNull())
+        .groupBy(*pair, opened.alias("at"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*pair, utc_date("at").alias("day"))
+        .agg(F.min("at").alias("first"), F.max(F.struct("at", "n")).alias("last"))
+    )
+    closed = visit_state.where(
+        (F.col("service_status") == "CLOSED") & F.col("service_close_timestamp").isNotNull() & F.col("dealer_id").isNotNull()
+    ).select(
+        "service_id", "service_type", *pair, F.col("service_close_timestamp").alias("start"),
+        (F.col("service_close_timestamp") + F.expr(f"INTERVAL '{24 * days}' HOUR")).alias("stop"),
+        (opened == F.col("service_close_timestamp")).cast("int").alias("itself"),
+    )
+    per_day = closed.withColumn("day", F.explode(F.sequence(utc_date("start"), utc_date("stop"))))
+    # The visit's own opening is in its window only if it closed at that very time.
+    from_start = (F.col("last.at") > F.col("start")) | (
+        (F.col("last.at") == F.col("start")) & (F.col("last.n") > F.col("itself"))
+    )
+    returned = F.coalesce(from_start & (F.col("first") <= F.col("stop")), F.lit(False))
+    return (
+        per_day.join(openings, [*pair, "day"], "left")
+        .groupBy("dealer_id", "service_type", "vin", "service_id")
+        .agg(F.bool_or(returned).alias("returned"))
+        .groupBy("dealer_id", "service_type")
+        .agg(
+            F.count(F.lit(1)).alias("closed_visit_count"),
+            F.count_if("returned").alias("returned_visit_count"),
+            F.count_distinct(F.when(F.col("returned"), F.col("vin"))).alias("returned_vehicle_count"),
+        )
+    )
+
+
+def warranty_claim_audit(visit_state: DataFrame, vehicles: DataFrame, warranty_months: int = 36) -> DataFrame:
+    """Visits charged to warranty that opened outside the vehicle's warranty period.
+
+    The period starts on warranty_start_date and ends ``warranty_months`` later;
+    the end date itself is not covered.
+    """
+    day, start = F.col("service_date"), F.col("warranty_start_date")
+    finding = (
+        F.when(start.isNull(), "no_start_date")
+        .when(day < start, "before_start")
+        .when(day >= F.add_months(start, warranty_months), "after_end")
+    )
+    return (
+        visit_state.where(F.col("warranty_flag"))
+        .withColumn("service_date", utc_date("service_open_timestamp"))
+        .join(vehicles.select("vin", "warranty_start_date"), "vin", "left")
+        .withColumn("finding", finding)
+        .where(F.col("finding").isNotNull())
+        .select("service_id", "vin", "dealer_id", "service_date", "warranty_start_date", "parts_cost", "finding")
+    )

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import cleaning, fleet, partitions, quality, sales, service
+from fleetlake.operators import cleaning, faults, fleet, partitions, quality, sales, service
 from fleetlake.session import shared_dir, use_utc
 from fleetlake.sources.tables import Feeds
 
 # Registry snapshot date used to attach models to fleet-wide analyses.
 MODEL_SNAPSHOT_DATE = "2026-03-29"
+# Readings are complete up to this time (UTC).
+READINGS_END = "2026-03-30 00:00:00"
 
 
 def _feeds(spark: SparkSession, folder: str) -> Feeds:
@@ -100,6 +102,40 @@ def approx_service_duration_quantiles(spark: SparkSession, folder: str) -> DataF
     return service.approx_service_duration_quantiles(service_visit_current_state(spark, folder), _dealers(spark, folder))
 
 
+def dealer_repeat_visits(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    return service.dealer_repeat_visits(service_visit_current_state(spark, folder), days)
+
+
+def warranty_claim_audit(spark: SparkSession, folder: str, warranty_months: int = 36) -> DataFrame:
+    return service.warranty_claim_audit(
+        service_visit_current_state(spark, folder), _models(spark, folder), warranty_months
+    )
+
+
+# --- faults and limits ----------------------------------------------------------
+
+
+def _valid(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid readings with their copies, for questions that copies don't change."""
+    checked = cleaning.check_telemetry(_feeds(spark, folder).telemetry_readings)
+    return checked.where(F.col("reject_reason").isNull())
+
+
+def fault_concentration_by_build(spark: SparkSession, folder: str) -> DataFrame:
+    return faults.fault_concentration_by_build(_valid(spark, folder), _models(spark, folder))
+
+
+def fault_recurrence_after_service(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    return faults.fault_recurrence_after_service(
+        _valid(spark, folder), service_visit_current_state(spark, folder), READINGS_END, days
+    )
+
+
+def sensor_threshold_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    ranges = _feeds(spark, folder).sensor_safe_ranges
+    return faults.sensor_threshold_breaches(fleet_readings(spark, folder), _models(spark, folder), ranges)
+
+
 def reject_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records per business date, dataset and reason, over every telemetry batch date."""
     f = _feeds(spark, folder)
@@ -139,6 +175,10 @@ def sales_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sales_monthly_revenue(clean_sales(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.products_bought_together(clean_sales(spark, folder))
+
+
 def approx_sales_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return sales.approx_sales_distinct_customers_by_month(clean_sales(spark, folder))
 

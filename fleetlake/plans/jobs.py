@@ -69,7 +69,7 @@ def vehicles_as_of(today_vehicles: DataFrame, earlier_raw: DataFrame | None) ->
     batches' raw records and today's tagged records."""
     today = today_vehicles.where(F.col("reject_reason").isNull()).select(*cleaning.VEHICLE_COLUMNS)
     if earlier_raw is not None:
-        earlier = cleaning.tag_vehicles(earlier_raw).where(F.col("reject_reason").isNull())
+        earlier = cleaning.kept_vehicles(earlier_raw)
         today = today.unionByName(earlier.select(*cleaning.VEHICLE_COLUMNS))
     return cleaning.latest_per_vin(today).select(*cleaning.VEHICLE_COLUMNS)
 

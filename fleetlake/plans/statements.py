@@ -812,6 +812,89 @@ FROM checks GROUP BY field, value
 
 
 # Oracle statements by query name.
+
+_REGISTRY = f"registry AS ({CLEAN_VEHICLE_REGISTRY.replace(_DAY, '2026-03-29')})"
+_VISITS = f"visits AS ({SERVICE_VISIT_CURRENT_STATE})"
+_READINGS = f"fleet AS ({FLEET_READINGS})"
+
+DEALER_REPEAT_VISITS = f"""
+WITH {_VISITS},
+closed AS (
+  SELECT v.*, EXISTS (SELECT 1 FROM visits o WHERE o.vin = v.vin AND o.dealer_id = v.dealer_id AND o.service_id <> v.service_id
+                      AND o.service_open_timestamp BETWEEN v.service_close_timestamp
+                          AND v.service_close_timestamp + INTERVAL 720 HOUR) AS returned
+  FROM visits v WHERE service_status = 'CLOSED' AND service_close_timestamp IS NOT NULL AND dealer_id IS NOT NULL
+)
+SELECT dealer_id, service_type, count(*) AS closed_visit_count, count(*) FILTER (returned) AS returned_visit_count,
+       count(DISTINCT vin) FILTER (returned) AS returned_vehicle_count
+FROM closed GROUP BY ALL
+"""
+
+WARRANTY_CLAIM_AUDIT = f"""
+WITH {_VISITS}, {_REGISTRY},
+dated AS (
+  SELECT v.service_id, v.vin, v.dealer_id, CAST(v.service_open_timestamp AS DATE) AS service_date,
+         r.warranty_start_date, v.parts_cost
+  FROM visits v LEFT JOIN registry r ON v.vin = r.vin WHERE v.warranty_flag
+)
+SELECT *, CASE WHEN warranty_start_date IS NULL THEN 'no_start_date' WHEN service_date < warranty_start_date
+               THEN 'before_start' ELSE 'after_end' END AS finding
+FROM dated
+WHERE warranty_start_date IS NULL OR service_date < warranty_start_date
+   OR service_date >= warranty_start_date + INTERVAL 36 MONTH
+"""
+
+FAULT_CONCENTRATION_BY_BUILD = f"""
+WITH {_READINGS}, {_REGISTRY},
+known AS (SELECT DISTINCT r.model, r.model_year, r.production_plant, r.vin, f.dtc_code FROM fleet f JOIN registry r ON f.vin = r.vin),
+sizes AS (SELECT model, model_year, production_plant, count(DISTINCT vin) AS vehicle_count FROM known GROUP BY ALL),
+codes AS (SELECT dtc_code, count(*) / (SELECT count(DISTINCT vin) FROM known) AS fleet_share FROM known GROUP BY ALL),
+hit AS (SELECT model, model_year, production_plant, dtc_code, count(*) AS affected_count FROM known WHERE dtc_code IS NOT NULL GROUP BY ALL)
+SELECT h.model, h.model_year, h.production_plant, h.dtc_code, vehicle_count, affected_count,
+       affected_count / vehicle_count AS affected_share, fleet_share, affected_count / vehicle_count / fleet_share AS lift
+FROM hit h JOIN codes c ON h.dtc_code = c.dtc_code
+JOIN sizes s ON h.model IS NOT DISTINCT FROM s.model AND h.model_year IS NOT DISTINCT FROM s.model_year
+            AND h.production_plant IS NOT DISTINCT FROM s.production_plant
+"""
+
+FAULT_RECURRENCE_AFTER_SERVICE = f"""
+WITH {_READINGS}, {_VISITS},
+pairs AS (
+  SELECT v.service_id, v.service_type, f.dtc_code,
+         bool_or(f.event_timestamp >= v.service_open_timestamp - INTERVAL 7 DAY AND f.event_timestamp < v.service_open_timestamp) AS addressed,
+         bool_or(f.event_timestamp > v.service_close_timestamp AND f.event_timestamp <= v.service_close_timestamp + INTERVAL 7 DAY) AS recurred
+  FROM visits v JOIN fleet f ON v.vin = f.vin
+  WHERE v.service_status = 'CLOSED' AND v.service_close_timestamp + INTERVAL 7 DAY <= TIMESTAMP '2026-03-30' AND f.dtc_code IS NOT NULL
+  GROUP BY ALL
+)
+SELECT service_type, dtc_code, count(*) AS visit_count, count(*) FILTER (recurred) AS recurred_count,
+       count(*) FILTER (recurred) / count(*) AS recurrence_rate
+FROM pairs WHERE addressed GROUP BY ALL
+"""
+
+SENSOR_THRESHOLD_BREACHES = f"""
+WITH {_READINGS}, {_REGISTRY},
+long AS (UNPIVOT (SELECT f.event_date, f.vin, upper({_txt('r.model')}) AS of_model, {', '.join(f'f.{s}' for s in _SENSORS)}
+                  FROM fleet f LEFT JOIN registry r ON f.vin = r.vin)
+         ON {', '.join(_SENSORS)} INTO NAME sensor VALUE reading)
+SELECT event_date, s.model, s.sensor_name, count(*) AS breach_count, count(DISTINCT vin) AS vehicle_count
+FROM long JOIN sensor_safe_ranges s ON sensor = s.sensor_name AND of_model IS NOT DISTINCT FROM upper({_txt('s.model')})
+WHERE (reading < min_value AND NOT isnan(min_value)) OR (reading > max_value AND NOT isnan(max_value))
+GROUP BY ALL
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH {_SALES_TAGGED},
+bought AS (SELECT DISTINCT order_id, product_name FROM clean WHERE product_name IS NOT NULL),
+orders AS (SELECT product_name, count(*) AS n FROM bought GROUP BY ALL),
+pairs AS (SELECT a.product_name AS product_a, b.product_name AS product_b, count(*) AS order_count
+          FROM bought a JOIN bought b ON a.order_id = b.order_id AND a.product_name < b.product_name GROUP BY ALL)
+SELECT product_a, product_b, order_count, order_count / a.n AS confidence_a_to_b, order_count / b.n AS confidence_b_to_a,
+       order_count * (SELECT count(DISTINCT order_id) FROM bought) / (a.n * b.n) AS lift
+FROM pairs JOIN orders a ON product_a = a.product_name JOIN orders b ON product_b = b.product_name
+"""
+
+
 STATEMENTS = {
     "fleet_readings": FLEET_READINGS,
     "late_arrival_profile": LATE_ARRIVAL_PROFILE,
@@ -859,4 +942,10 @@ STATEMENTS = {
     "storage_layout_anomalies": STORAGE_LAYOUT_ANOMALIES,
     "open_visit_backlog": OPEN_VISIT_BACKLOG,
     "invalid_value_profile": INVALID_VALUE_PROFILE,
+    "dealer_repeat_visits": DEALER_REPEAT_VISITS,
+    "warranty_claim_audit": WARRANTY_CLAIM_AUDIT,
+    "fault_concentration_by_build": FAULT_CONCENTRATION_BY_BUILD,
+    "fault_recurrence_after_service": FAULT_RECURRENCE_AFTER_SERVICE,
+    "sensor_threshold_breaches": SENSOR_THRESHOLD_BREACHES,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
 }

@@ -13,6 +13,7 @@ RAW_TABLES = (
     "published_health_summary",
     "storage_listing",
     "catalog_partitions",
+    "sensor_safe_ranges",
 )
 
 
