@@ -50,6 +50,7 @@ from fleetlake.schemas import (
 from fleetlake.session import RunContext
 
 # Reject reasons, in the order they are checked.
+MALFORMED_RECORD = "malformed_record"
 MISSING_KEY = "missing_key"
 INVALID_TIMESTAMP = "invalid_timestamp"
 INVALID_VALUE = "invalid_value"
@@ -84,14 +85,31 @@ def _present_but_invalid(text: Column, parsed: Column) -> Column:
     return text.isNotNull() & parsed.isNull()
 
 
-def _raw_struct(df: DataFrame, columns: tuple[str, ...]) -> Column:
-    return F.struct(*[F.col(c) for c in columns if c in df.columns]).alias("_raw")
+def _received(df: DataFrame, columns: tuple[str, ...]) -> list[Column]:
+    """The record as received; readers of files add ``record_text`` for records that do not fit their header."""
+    raw = F.struct(*[F.col(c) for c in columns if c in df.columns]).alias("_raw")
+    return [raw, *[F.col(c) for c in df.columns if c == "record_text"]]
+
+
+def _with_reason(typed: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
+    """Add ``reject_reason``: a record that does not fit its header breaks no other rule."""
+    if "record_text" in typed.columns:
+        rules = [(MALFORMED_RECORD, F.col("record_text").isNotNull()), *rules]
+    return typed.withColumn("reject_reason", first_failure(rules))
+
+
+def record_json(tagged: DataFrame) -> Column:
+    """A tagged record as received: its fields, or the whole text where it has no fields."""
+    fields = F.to_json("_raw", {"ignoreNullFields": "false"})
+    if "record_text" not in tagged.columns:
+        return fields
+    return F.when(F.col("record_text").isNull(), fields).otherwise(F.to_json(F.struct("record_text")))
 
 
 def _mark_duplicates(tagged: DataFrame, partition: list[str], order: list[Column]) -> DataFrame:
     """Turn valid records that are not the first of their key into ``duplicate``."""
     valid = F.col("reject_reason").isNull()
-    invalid_record = F.when(~valid, F.xxhash64("_raw"))
+    invalid_record = F.when(~valid, F.xxhash64(*[c for c in ("_raw", "record_text") if c in tagged.columns]))
     w = Window.partitionBy(invalid_record, *partition).orderBy(*order)
     return tagged.withColumn(
         "reject_reason",
@@ -121,7 +139,7 @@ def check_telemetry(raw: DataFrame) -> DataFrame:
     severity = upper_text("severity")
     country = upper_text("country")
     typed = raw.select(
-        _raw_struct(raw, RAW_TELEMETRY_COLUMNS),
+        *_received(raw, RAW_TELEMETRY_COLUMNS),
         F.col("business_date"),
         F.col("source_file"),
         upper_text("vin").alias("vin"),
@@ -147,7 +165,7 @@ def check_telemetry(raw: DataFrame) -> DataFrame:
         ),
         (OUT_OF_RANGE, F.col("odometer_km") < 0),
     ]
-    checked = typed.withColumn("reject_reason", first_failure(rules)).withColumn(
+    checked = _with_reason(typed, rules).withColumn(
         "event_date", utc_date("event_timestamp")
     )
     return checked.drop("_ts_text", *[f"_{c}_text" for c in SENSOR_COLUMNS])
@@ -171,7 +189,7 @@ def check_service_events(raw: DataFrame) -> DataFrame:
     labor_text = clean_text("labor_hours")
     cost_text = clean_text("parts_cost")
     typed = raw.select(
-        _raw_struct(raw, RAW_SERVICE_COLUMNS),
+        *_received(raw, RAW_SERVICE_COLUMNS),
         F.col("business_date"),
         F.col("source_file"),
         clean_text("service_id").alias("service_id"),
@@ -207,7 +225,7 @@ def check_service_events(raw: DataFrame) -> DataFrame:
         (CLOSE_BEFORE_OPEN, c("service_close_timestamp") < c("service_open_timestamp")),
     ]
     checked = (
-        typed.withColumn("reject_reason", first_failure(rules))
+        _with_reason(typed, rules)
         .withColumn("service_date", utc_date("service_open_timestamp"))
         .withColumn("service_duration_hours", hours_between("service_open_timestamp", "service_close_timestamp"))
     )
@@ -229,7 +247,7 @@ def check_vehicles(raw: DataFrame) -> DataFrame:
     year_text = clean_text("model_year")
     date_text = clean_text("warranty_start_date")
     typed = raw.select(
-        _raw_struct(raw, RAW_VEHICLE_COLUMNS),
+        *_received(raw, RAW_VEHICLE_COLUMNS),
         F.col("business_date"),
         F.col("source_file"),
         upper_text("vin").alias("vin"),
@@ -248,7 +266,7 @@ def check_vehicles(raw: DataFrame) -> DataFrame:
         (INVALID_TIMESTAMP, _present_but_invalid(c("_date_text"), c("warranty_start_date"))),
         (INVALID_VALUE, _present_but_invalid(c("_year_text"), c("model_year"))),
     ]
-    return typed.withColumn("reject_reason", first_failure(rules)).drop("_year_text", "_date_text")
+    return _with_reason(typed, rules).drop("_year_text", "_date_text")
 
 
 def tag_vehicles(raw: DataFrame) -> DataFrame:
@@ -269,7 +287,7 @@ def tag_dealers(raw: DataFrame) -> DataFrame:
     """
     dated = ["business_date"] if "business_date" in raw.columns else []
     typed = raw.select(
-        _raw_struct(raw, RAW_DEALER_COLUMNS),
+        *_received(raw, RAW_DEALER_COLUMNS),
         *[F.col(c) for c in dated],
         upper_text("dealer_id").alias("dealer_id"),
         clean_text("dealer_name").alias("dealer_name"),
@@ -277,7 +295,7 @@ def tag_dealers(raw: DataFrame) -> DataFrame:
         upper_text("region").alias("region"),
         upper_text("dealer_tier").alias("dealer_tier"),
     )
-    tagged = typed.withColumn("reject_reason", first_failure([(MISSING_KEY, F.col("dealer_id").isNull())]))
+    tagged = _with_reason(typed, [(MISSING_KEY, F.col("dealer_id").isNull())])
     return _mark_duplicates(tagged, [*dated, "dealer_id"], _nulls_last(DEALER_ORDER))
 
 
@@ -294,7 +312,7 @@ def tag_sales(raw: DataFrame) -> DataFrame:
         F.round(quantity * price, 2),
     )
     typed = raw.select(
-        _raw_struct(raw, ("source_file", *RAW_SALES_COLUMNS)),
+        *_received(raw, ("source_file", *RAW_SALES_COLUMNS)),
         clean_text("order_id").alias("order_id"),
         clean_text("customer_id").alias("customer_id"),
         clean_text("product_name").alias("product_name"),
@@ -315,7 +333,7 @@ def tag_sales(raw: DataFrame) -> DataFrame:
         ),
         (OUT_OF_RANGE, c("quantity").isNull() | (c("quantity") <= 0) | c("unit_price").isNull() | (c("unit_price") < 0)),
     ]
-    return typed.withColumn("reject_reason", first_failure(rules)).drop("_qty_text", "_price_text")
+    return _with_reason(typed, rules).drop("_qty_text", "_price_text")
 
 
 # ---------------------------------------------------------------------------

@@ -16,6 +16,7 @@ from fleetlake.operators.cleaning import (
     DUPLICATE,
     check_telemetry,
     for_date,
+    record_json,
     tag_dealers,
     tag_service_events,
     tag_telemetry,
@@ -56,7 +57,7 @@ def rejects_of(tagged: DataFrame, dataset_name: str, ctx: RunContext) -> DataFra
     return tagged.where(F.col("reject_reason").isNotNull()).select(
         F.lit(dataset_name).alias("dataset_name"),
         F.col("reject_reason"),
-        F.to_json(F.col("_raw"), {"ignoreNullFields": "false"}).alias("record_json"),
+        record_json(tagged).alias("record_json"),
         F.lit(ctx.run_id).alias("pipeline_run_id"),
         F.lit(ctx.run_ts).cast("timestamp").alias("rejected_at"),
         F.lit(ctx.business_date).alias("business_date"),

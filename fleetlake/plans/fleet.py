@@ -222,7 +222,7 @@ def sensor_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def next_day_critical_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     from fleetlake.operators.models import next_day_critical_risk
 
-    return next_day_critical_risk(fleet_readings(spark, folder))
+    return next_day_critical_risk(fleet_readings(spark, folder), _models(spark, folder))
 
 
 def fleet_usage_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:

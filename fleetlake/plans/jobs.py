@@ -35,7 +35,7 @@ from fleetlake.schemas import (
     conform_to_schema,
 )
 from fleetlake.session import RunContext, check_business_date, shared_dir, use_utc
-from fleetlake.sources.archive import dataset_rows, read_vehicle_health_archive
+from fleetlake.sources.archive import dataset_rows, read_archive_records
 from fleetlake.sources.partitioned import (
     TABLE_FIRST,
     scan_partitioned_parquet,
@@ -74,15 +74,18 @@ def vehicles_as_of(today_vehicles: DataFrame, earlier_raw: DataFrame | None) ->
     return cleaning.latest_per_vin(today).select(*cleaning.VEHICLE_COLUMNS)
 
 
-def archive_records_by_dataset(records: DataFrame, business_date: str | None) -> dict[str, DataFrame]:
-    """Raw text tables of the four vehicle feeds from archive records."""
-    return {
-        quality.TELEMETRY: dataset_rows(records, "telemetry", RAW_TELEMETRY_COLUMNS, business_date),
-        quality.SERVICE_EVENTS: dataset_rows(records, "service_events", RAW_SERVICE_COLUMNS, business_date),
-        quality.VEHICLES: dataset_rows(records, "vehicles", RAW_VEHICLE_COLUMNS, business_date),
+def archive_dataset(
+    spark: SparkSession, archives: str | list[str], name: str, business_date: str | None = None
+) -> DataFrame:
+    """Raw text table of one vehicle feed, from that feed's archive members only."""
+    columns = {
+        quality.TELEMETRY: RAW_TELEMETRY_COLUMNS,
+        quality.SERVICE_EVENTS: RAW_SERVICE_COLUMNS,
+        quality.VEHICLES: RAW_VEHICLE_COLUMNS,
         # The dealer list is not dated, but each batch carries its own copy of it.
-        quality.DEALERS: dataset_rows(records, "dealers", ("business_date", *RAW_DEALER_COLUMNS), business_date),
+        quality.DEALERS: ("business_date", *RAW_DEALER_COLUMNS),
     }
+    return dataset_rows(read_archive_records(spark, archives, (name,)), name, columns[name], business_date)
 
 
 def run_vehicle_health(
@@ -110,7 +113,7 @@ def run_vehicle_health(
     use_utc(spark)
     shared_dir(spark)
     d = ctx.business_date
-    raw = archive_records_by_dataset(read_vehicle_health_archive(spark, archive_path), d)
+    raw = {name: archive_dataset(spark, archive_path, name, d) for name in quality.DATASETS}
     tagged = quality.tag_batch(
         raw[quality.TELEMETRY], raw[quality.SERVICE_EVENTS], raw[quality.VEHICLES], raw[quality.DEALERS], d
     )

@@ -25,26 +25,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer input splits than the cluster has cores.
-
-    Row-wise parsing of the raw feeds is CPU heavy; a file written as one
-    row group is one split, which would leave all but one core idle. Large
-    inputs have many splits and are returned unchanged, so no shuffle is added
-    at scale. Filters and column pruning still reach the scan through the
-    round-robin repartition.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+#: Session setting: number of partitions that the raw feeds are dealt over after the scan.
+INPUT_PARTITIONS = "fleetlake.input.partitions"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of ``folder``; filters and projections applied later reach the scan."""
+    """One table of ``folder``; filters and projections applied later reach the scan.
+
+    A file written as one row group is one task, and parsing its rows is CPU
+    heavy. For such inputs set ``fleetlake.input.partitions``; unset, the scan's
+    own splits are used and nothing is shuffled.
+    """
     df = spark.read.parquet(table_path(folder, name))
-    if name in SPREAD_TABLES:
-        df = spread_small_scan(spark, df)
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    if partitions and name in SPREAD_TABLES:
+        return df.repartition(int(partitions))
     return df
 
 
