@@ -11,10 +11,12 @@ from fleetlake.schemas import RAW_SALES_COLUMNS
 CORRUPT_COLUMN = "corrupt_record"
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read a folder of sales CSV files under a declared all-text schema.
 
     Files follow RFC 4180 quoting (a quote inside a quoted field is doubled).
+    Quoted values may hold line breaks, so each file is read by one task; where
+    no value does, ``line_breaks=False`` lets Spark split large files.
     Values are not trimmed; empty values read as NULL. A line whose field count
     does not fit the header is kept, with its raw text in ``corrupt_record``.
     ``source_file`` is the file's base name, from the scan's file metadata.
@@ -23,6 +25,7 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     df = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", line_breaks)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .option("ignoreLeadingWhiteSpace", False)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.parsing import parse_whole_number, percent_decode
 from fleetlake.operators.components import connected_components
 from fleetlake.plans import catalog
+from fleetlake.sources.sales_csv import read_sales_csv
 
 
 def test_quantities_must_be_whole(spark):
@@ -34,3 +35,12 @@ def test_append_creates_a_missing_table(spark):
         catalog.append_date_slice(spark, stage, table, date)
     assert sorted(r.n for r in spark.table(table).collect()) == [1, 2]
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_a_quoted_line_break_stays_in_its_value(spark, tmp_path):
+    # Made-up order lines; the second has a field too few.
+    header = "order_id,customer_id,product_name,quantity,unit_price,order_date\n"
+    (tmp_path / "a.csv").write_text(header + '1,C,"Floor\nMat",2,1.5,2026-03-15\n2,C,Mat,2,1.5\n')
+    rows = {r.order_id: r for r in read_sales_csv(spark, str(tmp_path)).collect()}
+    assert len(rows) == 2 and rows["1"].product_name == "Floor\nMat" and rows["1"].corrupt_record is None
+    assert rows["2"].corrupt_record.strip() == "2,C,Mat,2,1.5"
