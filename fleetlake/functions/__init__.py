@@ -4,6 +4,7 @@ from fleetlake.functions.parsing import (
     clean_text,
     upper_text,
     parse_utc_timestamp,
+    parse_epoch_millis,
     parse_finite_double,
     parse_decimal,
     parse_int,
@@ -20,6 +21,7 @@ __all__ = [
     "clean_text",
     "upper_text",
     "parse_utc_timestamp",
+    "parse_epoch_millis",
     "parse_finite_double",
     "parse_decimal",
     "parse_int",

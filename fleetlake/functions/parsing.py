@@ -53,6 +53,12 @@ def parse_utc_timestamp(text: Column | str) -> Column:
     return F.when(t.rlike(TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
 
 
+def parse_epoch_millis(text: Column | str) -> Column:
+    """Parse exactly 13 digits as milliseconds since 1970-01-01 UTC."""
+    t = _col(text)
+    return F.when(t.rlike("^[0-9]{13}$"), F.timestamp_millis(t.try_cast("bigint")))
+
+
 def parse_finite_double(text: Column | str) -> Column:
     """Parse a plain or exponent decimal as a finite double, else NULL."""
     t = _col(text)

@@ -26,6 +26,7 @@ from fleetlake.functions import (
     clean_text,
     hours_between,
     parse_decimal,
+    parse_epoch_millis,
     parse_finite_double,
     parse_flag,
     parse_int,
@@ -130,12 +131,18 @@ def _first_of_key(checked: DataFrame, partition: list[str], order: list[str]) ->
     return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def check_telemetry(raw: DataFrame) -> DataFrame:
-    """Type and validate raw readings; one row per input record."""
+def check_telemetry(raw: DataFrame, epoch_millis: bool = False) -> DataFrame:
+    """Type and validate raw readings; one row per input record.
+
+    ``epoch_millis`` also accepts times of 13 digits, as milliseconds since 1970,
+    to repair the batch of a sender that used them.
+    """
     text = {c: clean_text(F.col(c)) for c in SENSOR_COLUMNS}
     parsed = {c: parse_finite_double(text[c]) for c in SENSOR_COLUMNS}
     ts_text = clean_text("event_timestamp")
     ts = parse_utc_timestamp(ts_text)
+    if epoch_millis:
+        ts = F.coalesce(ts, parse_epoch_millis(ts_text))
     severity = upper_text("severity")
     country = upper_text("country")
     typed = raw.select(
@@ -171,9 +178,10 @@ def check_telemetry(raw: DataFrame) -> DataFrame:
     return checked.drop("_ts_text", *[f"_{c}_text" for c in SENSOR_COLUMNS])
 
 
-def tag_telemetry(raw: DataFrame) -> DataFrame:
+def tag_telemetry(raw: DataFrame, epoch_millis: bool = False) -> DataFrame:
     """``check_telemetry`` with duplicates marked per business date."""
-    return _mark_duplicates(check_telemetry(raw), ["business_date", *TELEMETRY_KEY], _nulls_last(TELEMETRY_ORDER))
+    checked = check_telemetry(raw, epoch_millis)
+    return _mark_duplicates(checked, ["business_date", *TELEMETRY_KEY], _nulls_last(TELEMETRY_ORDER))
 
 
 def kept_telemetry(raw: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Attach vehicle, service-visit, dealer and severity context to clean readings.
 
 All joins are left joins on keys that are unique on the dimension side, so the
-reading count is kept. The vehicle registry grows with the fleet and is joined
-with a plain equi-join that adaptive execution may turn into a broadcast once
-its real size is known; the dealer list is broadcast only after its row count
-is checked against a bound.
+reading count is kept. The enriched table first gathers what is known of each
+vehicle, then joins the readings once: they are shuffled once at most, and
+adaptive execution can split the partition of a vehicle that sends very many.
 """
 
 from __future__ import annotations
@@ -73,6 +72,14 @@ def enrich_with_dealer(readings: DataFrame, dealers: DataFrame, by: tuple[str, .
     return readings.join(dim, on=["dealer_id", *by], how="left")
 
 
+def vehicle_context(
+    vehicles: DataFrame, services: DataFrame, dealers: DataFrame, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per vin (and ``by`` keys): registry attributes, latest visit and its dealer."""
+    visits = enrich_with_dealer(latest_visit_per_vehicle(services, by), dealers, by)
+    return vehicles.select("vin", *by, *VEHICLE_ATTRIBUTES).join(visits, on=["vin", *by], how="full")
+
+
 def vehicle_health_enriched(
     clean_readings: DataFrame,
     vehicles: DataFrame,
@@ -85,8 +92,6 @@ def vehicle_health_enriched(
     With ``by=("business_date",)`` the three dimensions are matched within each
     reading's business date, so one call enriches several dates at once.
     """
-    out = enrich_with_vehicle(clean_readings, vehicles, by)
-    out = enrich_with_service(out, services, by)
-    out = enrich_with_dealer(out, dealers, by=by)
-    out = flag_severity(out)
+    context = vehicle_context(vehicles, services, dealers, by)
+    out = flag_severity(clean_readings.join(context, on=["vin", *by], how="left"))
     return out.select(*VEHICLE_HEALTH_ENRICHED.columns)

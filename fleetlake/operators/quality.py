@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.cleaning import (
     DUPLICATE,
+    MALFORMED_RECORD,
     check_telemetry,
     for_date,
     record_json,
@@ -38,14 +39,15 @@ DEFAULT_MAX_REJECT_RATE = 0.10
 
 
 def tag_batch(
-    telemetry: DataFrame, service_visits: DataFrame, vehicles: DataFrame, dealers: DataFrame, business_date: str
+    telemetry: DataFrame, service_visits: DataFrame, vehicles: DataFrame, dealers: DataFrame, business_date: str,
+    epoch_millis: bool = False,
 ) -> dict[str, DataFrame]:
     """Tag one business date's input records of the four vehicle feeds.
 
     The dealer list is not dated, so every run reads all of it.
     """
     return {
-        TELEMETRY: tag_telemetry(for_date(telemetry, business_date)),
+        TELEMETRY: tag_telemetry(for_date(telemetry, business_date), epoch_millis),
         SERVICE_EVENTS: tag_service_events(for_date(service_visits, business_date)),
         VEHICLES: tag_vehicles(for_date(vehicles, business_date)),
         DEALERS: tag_dealers(dealers),
@@ -73,6 +75,16 @@ def quarantine_rejects(tagged: dict[str, DataFrame], ctx: RunContext) -> DataFra
     return out
 
 
+def malformed_records(tagged: DataFrame, dataset_name: str) -> DataFrame:
+    """Records that do not fit their file's header, with their text exactly as written."""
+    return tagged.where(F.col("reject_reason") == F.lit(MALFORMED_RECORD)).select(
+        F.lit(dataset_name).alias("dataset_name"),
+        F.regexp_extract("_raw.source_file", r"([^/]+)$", 1).alias("source_file"),
+        "reject_reason",
+        "record_text",
+    )
+
+
 def rejects_table_rows(rejects: DataFrame) -> DataFrame:
     """Reject rows in the stored table's column order."""
     return rejects.select(*REJECTS.columns)

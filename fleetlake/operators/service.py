@@ -39,6 +39,16 @@ def merge_visit_state(kept_visits: DataFrame) -> DataFrame:
     )
 
 
+def merged_visit_state(state: DataFrame | None, raw_visits: DataFrame) -> DataFrame:
+    """``state`` after the visits of further business dates; merging a date again changes nothing."""
+    new = merge_visit_state(kept_visits_all_dates(raw_visits))
+    if state is None:
+        return new
+    latest = F.max(F.struct("last_business_date", *VISIT_STATE_COLUMNS[1:])).alias("_s")
+    merged = state.unionByName(new).groupBy("service_id").agg(latest, F.min("first_business_date").alias("_first"))
+    return merged.select("service_id", "_s.*", "_first").withColumnRenamed("_first", "first_business_date").select(*new.columns)
+
+
 def service_visit_current_state(raw_visits: DataFrame) -> DataFrame:
     return merge_visit_state(kept_visits_all_dates(raw_visits))
 
@@ -54,7 +64,23 @@ def vehicle_registry_history(raw_vehicles: DataFrame) -> DataFrame:
     attributes form one version. The window is per vin over its business dates
     only, so its size is bounded by the number of dates, not of readings.
     """
-    kept = kept_vehicles(raw_vehicles)
+    return _registry_versions(kept_vehicles(raw_vehicles))
+
+
+def merged_registry_history(history: DataFrame | None, raw_vehicles: DataFrame) -> DataFrame:
+    """``history`` after the records of later business dates, closing the versions they replace.
+
+    Every stored version counts as a record of the date it begins on, so merging
+    a date again changes nothing. Dates must first arrive in order.
+    """
+    kept = kept_vehicles(raw_vehicles).select("vin", "business_date", *VEHICLE_ATTRIBUTES)
+    if history is not None:
+        begun = F.date_format("valid_from", "yyyy-MM-dd").alias("business_date")
+        kept = kept.unionByName(history.select("vin", begun, *VEHICLE_ATTRIBUTES)).distinct()
+    return _registry_versions(kept)
+
+
+def _registry_versions(kept: DataFrame) -> DataFrame:
     w = Window.partitionBy("vin").orderBy("business_date")
     prev = F.struct(*[F.lag(c).over(w).alias(c) for c in VEHICLE_ATTRIBUTES])
     cur = F.struct(*[F.col(c) for c in VEHICLE_ATTRIBUTES])

@@ -180,6 +180,53 @@ def register_curated_tables(
     return out
 
 
+def _date_first_partitions(spark: SparkSession, root: str, spec: TableSpec, business_date: str) -> list[str]:
+    """PARTITION clauses, with locations, of one table's folders of a date in a date-first area."""
+    from urllib.parse import unquote
+
+    from fleetlake.sources.partitioned import date_first_dir, subfolders
+
+    folder, date_key = date_first_dir(root, spec, business_date), f"business_date = {_sql_string(business_date)}"
+    sub = [k for k in spec.partition_keys if k != "business_date"]
+    if not sub:
+        found = subfolders(spark, f"{root.rstrip('/')}/business_date={business_date}")
+        return [f"PARTITION ({date_key}) LOCATION {_sql_string(path)}" for name, path in found if name == spec.name]
+    return [
+        f"PARTITION ({date_key}, {quote(sub[0])} = {_sql_string(unquote(name.split('=', 1)[1]))}) "
+        f"LOCATION {_sql_string(path)}"
+        for name, path in subfolders(spark, folder)
+        if name.startswith(f"{sub[0]}=")
+    ]
+
+
+def register_date_first(
+    spark: SparkSession, root: str, database: str, specs: tuple[TableSpec, ...], dates: list[str] | None = None
+) -> DataFrame:
+    """Make tables stored as ``root/business_date=<d>/<table>/`` queryable by name.
+
+    Partition recovery expects the date folders below the table, so here each
+    partition is added with its own location. Covers every date in storage, or
+    ``dates``; partitions already registered and all stored files stay as they
+    are. Returns rows per table and date, read back by name.
+    """
+    from fleetlake.sources.partitioned import list_dates
+
+    ensure_database(spark, database)
+    frames = []
+    for spec in specs:
+        name = create_table(spark, database, spec, root)
+        for d in list_dates(spark, root) if dates is None else dates:
+            found = _date_first_partitions(spark, root, spec, d)
+            if found:
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(found)}")
+        spark.catalog.refreshTable(name)
+        frames.append(rows_per_date(spark, name).select(F.lit(spec.name).alias("table_name"), "business_date", "row_count"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def _insert_overwrite_date(spark: SparkSession, table: str, rows: DataFrame, business_date: str) -> None:
     d = check_business_date(business_date)
     target_cols = [c for c in spark.table(table).columns if c != "business_date"]

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import cleaning, faults, fleet, partitions, quality, sales, service
-from fleetlake.session import shared_dir, use_utc
+from fleetlake.plans import state
+from fleetlake.session import new_work_dir, shared_dir, use_utc
 from fleetlake.sources.tables import Feeds
 
 # Registry snapshot date used to attach models to fleet-wide analyses.
@@ -86,6 +87,16 @@ def approx_sensor_quantiles_by_model(spark: SparkSession, folder: str) -> DataFr
     return fleet.approx_sensor_quantiles_by_model(fleet_readings(spark, folder), _models(spark, folder))
 
 
+def stored_visit_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest state of every visit, from a state table that the feed's dates are merged into."""
+    return state.merge_service_visits(spark, new_work_dir(spark, "visits"), _feeds(spark, folder).service_visits)
+
+
+def stored_registry_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated versions of each vehicle's attributes, from a history that the feed's dates are merged into."""
+    return state.merge_vehicle_registry(spark, new_work_dir(spark, "registry"), _feeds(spark, folder).vehicle_registry)
+
+
 def vehicle_registry_history(spark: SparkSession, folder: str) -> DataFrame:
     return service.vehicle_registry_history(_feeds(spark, folder).vehicle_registry)
 

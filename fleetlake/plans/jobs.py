@@ -34,15 +34,16 @@ from fleetlake.schemas import (
     TableSpec,
     conform_to_schema,
 )
-from fleetlake.session import RunContext, check_business_date, shared_dir, use_utc
+from fleetlake.session import RunContext, check_business_date, checkpointed, shared_dir, use_utc
 from fleetlake.sources.archive import dataset_rows, read_archive_records
 from fleetlake.sources.partitioned import (
     TABLE_FIRST,
+    path_exists,
     scan_partitioned_parquet,
     stage_date_slice,
     write_curated_parquet,
 )
-from fleetlake.sources.sales_csv import CORRUPT_COLUMN, read_sales_csv
+from fleetlake.sources.sales_csv import below, read_sales_csv, sales_records
 
 DEFAULT_DATABASE = "vehicle_health"
 _ARCHIVE_DATE = re.compile(r"vehicle_health_(\d{4})_(\d{2})_(\d{2})\.zip$")
@@ -98,6 +99,7 @@ def run_vehicle_health(
     register: bool = True,
     database: str = DEFAULT_DATABASE,
     layout: str = TABLE_FIRST,
+    epoch_millis: bool = False,
 ) -> DataFrame:
     """Turn one business date's archive into curated, quality-checked tables.
 
@@ -108,14 +110,16 @@ def run_vehicle_health(
     summaries; register the seven tables unless ``register`` is false.
     ``earlier_vehicles`` holds raw registry records of earlier batches, so the
     vehicle dimension is the registry as of this date. A rerun replaces this
-    date's partitions only. Returns the quality report.
+    date's partitions only. ``epoch_millis`` accepts readings whose time is in
+    milliseconds since 1970. Returns the quality report.
     """
     use_utc(spark)
     shared_dir(spark)
     d = ctx.business_date
     raw = {name: archive_dataset(spark, archive_path, name, d) for name in quality.DATASETS}
     tagged = quality.tag_batch(
-        raw[quality.TELEMETRY], raw[quality.SERVICE_EVENTS], raw[quality.VEHICLES], raw[quality.DEALERS], d
+        raw[quality.TELEMETRY], raw[quality.SERVICE_EVENTS], raw[quality.VEHICLES], raw[quality.DEALERS], d,
+        epoch_millis,
     )
     # Each tagged feed feeds rejects, the report and clean tables: cut lineage once.
     tagged = {name: df.checkpoint(eager=True) for name, df in tagged.items()}
@@ -142,9 +146,35 @@ def run_vehicle_health(
 
     if register and layout == TABLE_FIRST:
         catalog.register_date(spark, curated_root, database, CURATED_TABLES, d)
+    elif register:
+        catalog.register_date_first(spark, curated_root, database, CURATED_TABLES, [d])
     return _read_back(spark, curated_root, DATA_QUALITY_REPORT, d, layout)
 
 
+def reprocess_failed_batch(
+    spark: SparkSession,
+    archive_path: str,
+    curated_root: str,
+    ctx: RunContext,
+    earlier_vehicles: DataFrame | None = None,
+    max_rate: float = quality.DEFAULT_MAX_REJECT_RATE,
+    layout: str = TABLE_FIRST,
+) -> DataFrame:
+    """Repeat a date that failed the gate because a sender wrote times as epoch milliseconds.
+
+    Runs the daily job over all records of the date with these times accepted.
+    If the date now passes, its curated tables are written; if it still fails,
+    only its rejects and report are replaced. Returns the new report.
+    """
+    try:
+        return run_vehicle_health(
+            spark, archive_path, curated_root, ctx, earlier_vehicles, max_rate, register=False, layout=layout,
+            epoch_millis=True,
+        )
+    except quality.RejectRateExceeded:
+        return _read_back(spark, curated_root, DATA_QUALITY_REPORT, ctx.business_date, layout)
+
+
 def archive_dates(spark: SparkSession, archive_dir: str) -> dict[str, str]:
     """Business date -> archive path for the vehicle_health_YYYY_MM_DD.zip files of a folder.
 
@@ -208,6 +238,57 @@ def publish_business_date(
     return out
 
 
+def _date_differences(curated: DataFrame, published: DataFrame) -> DataFrame:
+    """Dates whose published rows differ from the curated ones, compared as multisets of whole rows."""
+    side = F.col("_side")
+    both = curated.withColumn("_side", F.lit(1)).unionByName(published.withColumn("_side", F.lit(-1)))
+    rows = both.groupBy(*curated.columns).agg(
+        F.sum(side).alias("balance"), F.count_if(side == 1).alias("staged"), F.count_if(side == -1).alias("held")
+    )
+    dates = rows.groupBy("business_date").agg(
+        F.bool_or(F.col("balance") != 0).alias("differs"),
+        F.sum("held").alias("rows_before"),
+        F.sum("staged").alias("staging_row_count"),
+    )
+    return dates.where("differs").drop("differs")
+
+
+def publish_catch_up(spark: SparkSession, curated_root: str, published_root: str, database: str) -> DataFrame:
+    """Bring every date of the published tables in line with the curated area.
+
+    Only dates that are missing, doubled or changed are reloaded, each as
+    ``publish_business_date`` does it; a published date without curated rows is
+    emptied. One row per table and date reloaded; a second run returns none.
+    The dates to reload are collected: one small row per table and date.
+    """
+    use_utc(spark)
+    shared_dir(spark)
+    catalog.ensure_database(spark, database)
+    reloaded = []
+    for spec in PUBLISHED_TABLES:
+        table = catalog.create_table(
+            spark, database, published_spec(spec), f"{published_root.rstrip('/')}/{spec.name}"
+        )
+        curated = scan_partitioned_parquet(spark, table_root(curated_root, spec), spec)
+        todo = _date_differences(curated, spark.table(table).select(*spec.columns)).collect()
+        for r in todo:
+            catalog.reload_date_slice(spark, curated, table, r.business_date)
+        dates = [r.business_date for r in todo]
+        held = catalog.rows_per_date(spark, table).where(F.col("business_date").isin(dates)).collect() if dates else []
+        after = {r.business_date: r.row_count for r in held}
+        reloaded += [
+            (spec.name, r.business_date, r.rows_before, r.staging_row_count, after.get(r.business_date, 0)) for r in todo
+        ]
+    catalog.create_risk_view(spark, database)
+    bad = [f"{name} {d}" for name, d, _, staged, held in reloaded if staged != held]
+    if bad:
+        raise ReconciliationError(f"row counts differ after loading: {', '.join(bad)}")
+    return spark.createDataFrame(
+        reloaded,
+        "table_name string, business_date string, rows_before bigint, staging_row_count bigint, iceberg_row_count bigint",
+    )
+
+
 # --- sales --------------------------------------------------------------------
 
 SALES_VIEW_SQL = """
@@ -220,18 +301,31 @@ GROUP BY order_date
 """
 
 
-def run_sales(spark: SparkSession, raw_path: str, clean_path: str, database: str) -> DataFrame:
+def sales_rejects(tagged: DataFrame) -> DataFrame:
+    """Dropped sales lines with their file, the first rule they break and the record as sent."""
+    return tagged.where(F.col("reject_reason").isNotNull()).select(
+        F.col("_raw.source_file").alias("source_file"), "reject_reason", cleaning.record_json(tagged).alias("record_json")
+    )
+
+
+def run_sales(
+    spark: SparkSession, raw_path: str, clean_path: str, database: str, rejects_path: str | None = None
+) -> DataFrame:
     """Turn raw sales CSV into the partitioned clean_sales table and return daily revenue.
 
     Only the order dates present in this input are replaced (dynamic partition
-    overwrite), so a rerun over the same input gives the same table.
+    overwrite), so a rerun over the same input gives the same table. Lines that
+    are dropped, also those that do not fit their header, are written with their
+    text and reason to ``rejects_path`` (``<clean_path>_rejects`` where not
+    given), which holds the rejects of the latest run.
     """
     for name, value in (("raw path", raw_path), ("clean path", clean_path), ("database", database)):
         if not isinstance(value, str) or not value.strip():
             raise ValueError(f"{name} must be given")
     use_utc(spark)
-    raw = read_sales_csv(spark, raw_path).where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
-    clean = cleaning.clean_sales(raw)
+    tagged = cleaning.tag_sales(sales_records(read_sales_csv(spark, raw_path)))
+    sales_rejects(tagged).write.mode("overwrite").parquet(rejects_path or clean_path.rstrip("/") + "_rejects")
+    clean = tagged.where(F.col("reject_reason").isNull()).select(*CLEAN_SALES.columns)
     (
         clean.hint("rebalance", "order_date")
         .write.mode("overwrite")
@@ -247,6 +341,64 @@ def run_sales(spark: SparkSession, raw_path: str, clean_path: str, database: str
     return spark.table(view)
 
 
+def malformed_records(spark: SparkSession, archives: str | list[str], sales_path: str) -> DataFrame:
+    """Readings of the archives and sales lines that do not fit their header, with their full text."""
+    readings = cleaning.check_telemetry(archive_dataset(spark, archives, quality.TELEMETRY))
+    lines = cleaning.tag_sales(sales_records(read_sales_csv(spark, sales_path)))
+    return quality.malformed_records(readings, quality.TELEMETRY).unionByName(quality.malformed_records(lines, "sales"))
+
+
+SALES_LEDGER = "source_file string, input_rows bigint, clean_rows bigint, rejected_rows bigint, load_number int"
+
+
+def _sales_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
+    if not path_exists(spark, ledger_path):
+        return spark.createDataFrame([], SALES_LEDGER)
+    return spark.read.schema(SALES_LEDGER).parquet(ledger_path)
+
+
+def load_new_sales_files(spark: SparkSession, raw_root: str, clean_path: str, ledger_path: str) -> DataFrame:
+    """Add the sales files that no earlier load took to the clean sales table.
+
+    The clean table is partitioned by order_date and, below it, load_number, so
+    a load never touches the lines of earlier ones. Its files enter the ledger
+    after their lines are stored: a load that stops midway is repeated under the
+    same number and replaces what it had written. Returns the ledger, one row
+    per file. Only file names reach the driver.
+    """
+    use_utc(spark)
+    shared_dir(spark)
+    ledger = _sales_ledger(spark, ledger_path)
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+        .load(raw_root).select("path", below(F.col("path"), raw_root).alias("source_file"))
+    )
+    new = files.join(ledger, "source_file", "left_anti").collect()
+    if not new:
+        return ledger
+    number = (ledger.agg(F.max("load_number")).first()[0] or 0) + 1
+    lines = read_sales_csv(spark, [r.path for r in new], root=raw_root)
+    tagged = checkpointed(cleaning.tag_sales(sales_records(lines)))
+    (
+        tagged.where(F.col("reject_reason").isNull())
+        .select(*CLEAN_SALES.columns, F.lit(number).alias("load_number"))
+        .hint("rebalance", "order_date")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("order_date", "load_number").parquet(clean_path)
+    )
+    counts = tagged.groupBy(F.col("_raw.source_file").alias("source_file")).agg(
+        F.count(F.lit(1)).alias("input_rows"), F.count_if(F.col("reject_reason").isNull()).alias("clean_rows")
+    )
+    loaded = spark.createDataFrame([(r.source_file,) for r in new], "source_file string")
+    (
+        loaded.join(counts, "source_file", "left").fillna(0)  # a file may hold no lines
+        .withColumns({"rejected_rows": F.col("input_rows") - F.col("clean_rows"), "load_number": F.lit(number)})
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_number").parquet(ledger_path)
+    )
+    return _sales_ledger(spark, ledger_path)
+
+
 # --- catalog partition sync ---------------------------------------------------
 
 

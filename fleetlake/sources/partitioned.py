@@ -34,6 +34,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """Name and path of the folders directly under ``path`` (a metadata listing)."""
+    fs, p = _fs_path(spark, path)
+    found = fs.listStatus(p) if fs.exists(p) else []
+    return sorted((s.getPath().getName(), s.getPath().toString()) for s in found if s.isDirectory())
+
+
 def _read_schema(spec: TableSpec, keys: tuple[str, ...]) -> StructType:
     """File columns followed by the path keys, every key typed as text."""
     files = [f for f in spec.schema.fields if f.name not in keys]
@@ -129,15 +136,8 @@ def write_curated_parquet(
 
 def list_dates(spark: SparkSession, root: str) -> list[str]:
     """Business dates with a ``business_date=<d>`` folder under ``root`` (a metadata listing)."""
-    fs, p = _fs_path(spark, root.rstrip("/"))
-    if not fs.exists(p):
-        return []
-    dates = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("business_date="):
-            dates.append(name.split("=", 1)[1])
-    return sorted(dates)
+    names = [name for name, _ in subfolders(spark, root.rstrip("/"))]
+    return [name.split("=", 1)[1] for name in names if name.startswith("business_date=")]
 
 
 def read_curated(spark: SparkSession, root: str, spec: TableSpec, layout: str = TABLE_FIRST) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -11,7 +13,19 @@ from fleetlake.schemas import RAW_SALES_COLUMNS
 CORRUPT_COLUMN = "corrupt_record"
 
 
-def read_sales_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def below(path: Column, root: str) -> Column:
+    """A file's path below the folder ``root``."""
+    return F.split_part(path, F.lit(urlparse(root).path.rstrip("/") + "/"), F.lit(-1))
+
+
+def sales_records(lines: DataFrame) -> DataFrame:
+    """Lines of ``read_sales_csv`` for cleaning, where a line that does not fit the header is a reject."""
+    return lines.withColumnRenamed(CORRUPT_COLUMN, "record_text")
+
+
+def read_sales_csv(
+    spark: SparkSession, path: str | list[str], line_breaks: bool = True, root: str | None = None
+) -> DataFrame:
     """Read a folder of sales CSV files under a declared all-text schema.
 
     Files follow RFC 4180 quoting (a quote inside a quoted field is doubled).
@@ -19,14 +33,18 @@ def read_sales_csv(spark: SparkSession, path: str, line_breaks: bool = True) ->
     no value does, ``line_breaks=False`` lets Spark split large files.
     Values are not trimmed; empty values read as NULL. A line whose field count
     does not fit the header is kept, with its raw text in ``corrupt_record``.
-    ``source_file`` is the file's base name, from the scan's file metadata.
+    ``source_file`` is the file's base name, or with ``root`` its path below that folder.
     """
+    source = F.col("_metadata.file_name")
+    if root is not None:
+        source = below(F.col("_metadata.file_path"), root)
     schema = StructType([StructField(c, StringType()) for c in RAW_SALES_COLUMNS] + [StructField(CORRUPT_COLUMN, StringType())])
     df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", line_breaks)
         .option("mode", "PERMISSIVE")
+        .option("columnPruning", False)  # a record's fields are counted whichever columns are read
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -36,4 +54,4 @@ def read_sales_csv(spark: SparkSession, path: str, line_breaks: bool = True) ->
         .csv(path)
     )
     fields = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in RAW_SALES_COLUMNS]
-    return df.select(F.col("_metadata.file_name").alias("source_file"), *fields, F.col(CORRUPT_COLUMN))
+    return df.select(source.alias("source_file"), *fields, F.col(CORRUPT_COLUMN))
