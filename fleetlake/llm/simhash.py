@@ -88,7 +88,8 @@ def near_prints(prints: DataFrame) -> DataFrame:
     bit = lambda i: F.expr(f"shiftleft(1L, {i})")
     flips = F.array(F.lit(0).cast("bigint"), *[bit(i) for i in range(64)])
     met = (
-        prints.repartition(shuffle_width(prints), "print")
+        # By a hash of its own: Spark drops a second shuffle on the same column and joins small partitions.
+        prints.repartition(shuffle_width(prints), F.xxhash64("print"))
         .select("print", F.explode(flips).alias("flip"))
         .groupBy(F.col("print").bitwiseXOR(F.col("flip")).alias("value"))
         .agg(F.bit_or("flip").alias("flips"), F.max(F.col("flip") == 0).alias("itself"))
