@@ -30,17 +30,22 @@ def choose_pivots(vectors: DataFrame, pivots: int, apart: float = 0.6) -> np.nda
     """Up to ``pivots`` unit vectors from a sample of four times as many, none closer than ``apart`` to another.
 
     A cluster would otherwise bring several pivots, whose order among its
-    members is chance.
+    members is chance. Vectors that all point much the same way have none that
+    far apart: the first two are taken, which every vector is near to, so that
+    all pairs are compared.
     """
     sample = vectors.orderBy(F.xxhash64("id"), "id").select("vector").limit(4 * pivots).collect()
-    chosen: list[np.ndarray] = []
     width = max((len(r.vector) for r in sample), default=1)
-    for row in sample:
-        unit = np.zeros(width)
+    units = np.zeros((len(sample), width))
+    for unit, row in zip(units, sample, strict=True):
         unit[: len(row.vector)] = row.vector
         unit /= np.linalg.norm(unit)
+    chosen: list[np.ndarray] = []
+    for unit in units:
         if len(chosen) < pivots and (not chosen or np.max(np.array(chosen) @ unit) < apart):
             chosen.append(unit)
+    if len(chosen) < 2:
+        chosen = list(units[:2])
     return np.array(chosen).reshape(-1, width)
 
 
