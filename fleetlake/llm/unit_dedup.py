@@ -2,9 +2,10 @@
 
 Every unit is normalised and hashed, digests are grouped over all documents, and
 a unit stays where it ranks first: in the smallest document, at its first place.
-Elsewhere, neighbouring repeated units form a passage. Short ones, such as a
-greeting or a heading, are left alone; longer ones are removed, by their offsets
-in the original text.
+Elsewhere it is a repeat, however short, and neighbouring repeats form one
+passage. Passages are removed by their offsets in the original text; who wants
+to keep short ones, such as a greeting or a heading, leaves them out by their
+number of words.
 """
 
 from __future__ import annotations
@@ -50,13 +51,13 @@ def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(held, columns=names)
 
 
-def repeated_units(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 20) -> DataFrame:
+def repeated_units(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per passage of ``docs`` whose lines and sentences all appear earlier.
 
     Earlier means in a document of smaller ``key``, or before in the same one. A
-    passage has at least ``min_words`` words, over neighbouring units. Null and
-    empty texts have none, nor do rows with a null ``key``; rows that repeat a
-    key and text count once. Columns: ``key``, start, end (code points, end
+    passage is one such unit or several neighbouring ones, of any length. Null
+    and empty texts have none, nor do rows with a null ``key``; rows that repeat
+    a key and text count once. Columns: ``key``, start, end (code points, end
     exclusive), n_words, first_id (the smallest document that has part of it).
     """
     kind = docs.schema[key].dataType.simpleString()
@@ -83,7 +84,6 @@ def repeated_units(docs: DataFrame, key: str = "doc_id", text: str = "text", min
             F.sum("words").alias("n_words"),
             F.min("first_id").alias("first_id"),
         )
-        .where(F.col("n_words") >= min_words)
         .select(F.col("id").alias(key), "start", "end", "n_words", "first_id")
     )
 

@@ -189,6 +189,17 @@ def test_repeats(spark):
     assert cleaned[2].text == texts[2][: unit.start] + texts[2][unit.end :] and cleaned[0].text == texts[0]
 
 
+def test_short_lines_that_repeat(spark):
+    footer = "We use cookies here."
+    texts = [f"{prose(20 + i, 8)}\n{footer}\n{prose(30 + i, 8)}" for i in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    units = repeated_units(docs)
+    found = {(r.doc_id, texts[r.doc_id][r.start : r.end], r.n_words, r.first_id) for r in units.collect()}
+    assert found == {(i, footer, 4, 0) for i in (1, 2, 3)}
+    assert [footer in r.text for r in remove_spans(docs, units).orderBy("doc_id").collect()] == [True, False, False, False]
+    assert remove_spans(docs, units.where("n_words >= 5")).where(f"text like '%{footer}%'").count() == 4
+
+
 def test_empty_tables(none):
     labels = none.selectExpr("doc_id", "1 as quality")
     results = [
