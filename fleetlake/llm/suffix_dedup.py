@@ -1,16 +1,15 @@
-"""Repeated passages by a sparse suffix array over all documents.
-
-A suffix array sorts all suffixes, so that copies of a passage become
-neighbours. Here only suffixes at content-selected places are kept: those whose
-next ``KEY`` words hash lowest in a window of places. As the choice depends on
-the words alone, all copies of a passage of ``min_words`` words share a place.
-Suffixes whose first words occur once are dropped before any text moves. The
-others carry the hashes of the words around them, are sorted over the cluster,
-and each is compared with the one before it, to the right and to the left.
-
-Neighbours that match in ``min_words`` words form a run. Its earliest place stays
-and the others are repeats of it. Sorted partitions can end inside a run; their
-first and last rows, two a partition, tell which runs go on in the next one.
+"""Repeated passages by the windows of words that documents share.
+
+Suffixes that start with the same ``min_words`` words are one stretch of a suffix
+array. Here digests of these windows are grouped instead of sorted, so that each
+window has a first place of its own: that one stays, all others are repeats, and
+no text loses its last copy.
+
+Most windows occur once. To drop them before they are compared, every window is
+known by the lowest of the keys in it, where a key hashes ``KEY`` words. As the
+choice depends on the words alone, equal windows have the same key, and
+neighbouring windows mostly share one. Only windows whose key occurs again are
+compared.
 """
 
 from __future__ import annotations
@@ -20,14 +19,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import shuffle_width
 from fleetlake.session import checkpointed
 
 KEY = 12
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_FEW = 64
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -35,172 +34,78 @@ def word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def chosen_places(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The place of the lowest key in every ``window`` consecutive places, and those keys."""
-    size = len(hashes) - KEY + 1
-    if size < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    keys = np.zeros(size, np.uint64)
-    for i in range(KEY):
-        keys = keys * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + size]
-    keys ^= keys >> np.uint64(32)
-    low, at, covered = keys, np.arange(size), 1
-    while covered < window:  # double the part of each window that is covered
-        step = min(covered, window - covered)
-        lower = low[step:] < low[:-step]
-        low, at = np.where(lower, low[step:], low[:-step]), np.where(lower, at[step:], at[:-step])
+def _combined(hashes: np.ndarray, offsets: list[int]) -> np.ndarray:
+    """For each place one hash of those at ``offsets`` from it, the last of which is the largest."""
+    size = max(0, len(hashes) - offsets[-1])
+    out = np.zeros(size, np.uint64)
+    for offset in offsets:
+        out = out * _FACTOR + hashes[offset : offset + size]
+    return out ^ (out >> np.uint64(32))
+
+
+def text_windows(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the window from each place on, the lowest key in it and a digest of its words."""
+    keys, span = _combined(word_hashes(text or ""), list(range(KEY))), min_words - KEY + 1
+    if len(keys) < span:
+        return keys[:0], keys[:0]
+    low, covered = keys, 1
+    while covered < span:  # double the part of each window that is covered
+        step = min(covered, span - covered)
+        low = np.minimum(low[step:], low[:-step])
         covered += step
-    places = np.unique(at)
-    if (keys[places[1:]] == keys[places[:-1]]).any():
-        places = _thinned(places, keys)
-    return places, keys[places].view(np.int64)
+    return low, _combined(keys, [*range(0, min_words - KEY, KEY), min_words - KEY])
 
 
-def _thinned(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Words that repeat over and over have the same key again and again; one in as many words will do."""
-    kept = [places[0]]
-    for place in places[1:]:
-        if keys[place] != keys[kept[-1]] or place - kept[-1] >= KEY:
-            kept.append(place)
-    return np.array(kept)
+def _runs(min_words: int, digests: bool):
+    """Neighbouring windows of one key: where they start, whether one of them occurred before in the text, their digests."""
 
-
-def _places(window: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = [chosen_places(word_hashes(text or ""), window) for text in rows["text"]]
-            sizes = [len(places) for places, _ in found]
-            places, keys = (np.concatenate(x) for x in zip(*found, strict=True))
-            yield pd.DataFrame({"id": rows["id"].repeat(sizes).to_numpy(), "place": places, "key": keys})
+        for batch in batches:
+            for at in range(0, len(batch), _FEW):
+                rows = batch.iloc[at : at + _FEW]
+                sizes, keys, starts, again, parts = [], [], [], [], []
+                for text in rows["text"]:
+                    low, windows = text_windows(text, min_words)
+                    edges = np.flatnonzero(np.diff(low, prepend=~low[:1]))
+                    sizes.append(len(edges))
+                    keys.append(low[edges].view(np.int64))
+                    starts.append(edges)
+                    if digests:
+                        parts += np.split(windows.view(np.int64), edges[1:]) if len(edges) else []
+                        continue
+                    seen = np.ones(len(windows), bool)
+                    seen[np.unique(windows, return_index=True)[1]] = False
+                    again.append(np.logical_or.reduceat(seen, edges) if len(edges) else seen)
+                ids = rows["id"].repeat(sizes).to_numpy()
+                found = pd.DataFrame({"id": ids, "key": np.concatenate(keys), "start": np.concatenate(starts)})
+                yield found.assign(digests=pd.Series(parts, dtype=object)) if digests else found.assign(again=np.concatenate(again))
 
     return run
 
 
-def _suffixes(min_words: int):
-    """Each place with the words from it on, and those before it in reverse, as four bytes a word.
-
-    A passage's first place has at most ``min_words - KEY`` of its words before it.
-    """
-    before = min_words - KEY
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for key, text, places in zip(rows["id"], rows["text"], rows["places"], strict=True):
-                words = word_hashes(text).astype(">u4")
-                right = [words[p : p + min_words].tobytes() for p in places]
-                left = [words[max(0, p - before) : p][::-1].tobytes() for p in places]
-                yield pd.DataFrame({"id": key, "place": places, "right": right, "left": left})
-
-    return run
-
-
-def common_words(one: bytes, other: bytes) -> int:
-    """Number of equal words at the start of both."""
-    size = min(len(one), len(other)) // 4
-    if one[: 4 * size] == other[: 4 * size]:
-        return size
-    return int((np.frombuffer(one, "u4", size) != np.frombuffer(other, "u4", size)).argmax())
-
-
-def _compare(min_words: int):
-    """Match sorted suffixes with their neighbours and number the runs of a partition.
-
-    Rows of runs come out with the stretch that matches; a partition's first and
-    last rows always do, with their words.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, held, first = TaskContext.get().partitionId(), None, True
-        for rows in batches:
-            if rows.empty:
-                continue
-            rows = rows.assign(before=0, after=0, run=0)
-            if held is not None:
-                rows = pd.concat([held, rows], ignore_index=True)
-            lefts, rights = rows["left"].to_list(), rows["right"].to_list()
-            before = np.array([common_words(a, b) for a, b in zip(lefts, lefts[1:], strict=False)], np.int64)
-            after = np.array([common_words(a, b) for a, b in zip(rights, rights[1:], strict=False)], np.int64)
-            joined = before + after >= min_words
-            for name, size in (("before", before * joined), ("after", after * joined)):
-                known = rows[name].to_numpy().copy()
-                known[1:] = np.maximum(known[1:], size)
-                known[:-1] = np.maximum(known[:-1], size)
-                rows[name] = known
-            rows["run"] = rows["run"].iloc[0] + np.concatenate(([0], np.cumsum(~joined)))
-            held = rows.iloc[-1:]
-            yield _stretches(rows.iloc[:-1], part, first)
-            first = first and len(rows) == 1
-        if held is not None:
-            yield _stretches(held, part, True)
-
-    return run
-
-
-def _stretches(rows: pd.DataFrame, part: int, edge: bool) -> pd.DataFrame:
-    """``edge``: the first of ``rows`` begins or ends its partition."""
-    ends = np.zeros(len(rows), bool)
-    ends[:1] = edge
-    out = pd.DataFrame(
-        {
-            "id": rows["id"], "place": rows["place"], "start": rows["place"] - rows["before"],
-            "end": rows["place"] + rows["after"], "part": part, "run": rows["run"],
-            "left": rows["left"].where(ends, None), "right": rows["right"].where(ends, None),
-        }
-    )
-    return out[ends | (out["end"] > out["start"]).to_numpy()]
-
-
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
-    """One row per passage of ``docs`` that repeats ``min_words`` or more words of an earlier place.
+    """One row per passage of ``docs`` whose windows of ``min_words`` words all appear earlier.
 
     Earlier means in a document of smaller ``key``, or before in the same one.
-    Null, empty and shorter texts have none, nor do rows with a null ``key``; of
-    rows that repeat a key, one is searched. Columns: ``key``, start_word,
+    Null, empty and shorter texts have none, nor do rows with a null ``key``;
+    rows that repeat a key and text count once. Columns: ``key``, start_word,
     end_word (numbered from 0, end exclusive), n_words, first_id (the smallest
     document that has part of it).
     """
     kind = docs.schema[key].dataType.simpleString()
     plain = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
-    places = plain.mapInPandas(_places(min_words - KEY + 1), f"id {kind}, place int, key bigint")
-    place = F.struct("id", "place")
-    shared = places.groupBy("key").agg(F.min(place).alias("a"), F.max(place).alias("b")).where(F.col("a") != F.col("b"))
+    keys = plain.mapInPandas(_runs(min_words, False), f"id {kind}, key bigint, start int, again boolean")
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again")).where("n > 1 or again")
+    runs = plain.mapInPandas(_runs(min_words, True), f"id {kind}, key bigint, start int, digests array<bigint>")
     # Stored apart from its grouping, so that adaptive execution can split a key that many documents have.
-    wanted = places.join(checkpointed(shared.select("key")), "key").groupBy("id").agg(F.collect_set("place").alias("places"))
-    suffixes = plain.join(wanted, "id").mapInPandas(
-        _suffixes(min_words), f"id {kind}, place int, right binary, left binary"
-    )
-    order = ["right", "left", "id", "place"]
-    columns = f"id {kind}, place int, start int, end int, part int, run bigint, left binary, right binary"
-    found = checkpointed(
-        suffixes.repartitionByRange(shuffle_width(docs), *order).sortWithinPartitions(*order).mapInPandas(_compare(min_words), columns)
-    )
-    runs = _connected_runs(found, min_words)
-    first = runs.groupBy("part", "run").agg(F.min(place).alias("first"))
-    repeats = runs.join(checkpointed(first), ["part", "run"]).where(place != F.col("first"))
-    return _united(repeats.select("id", "start", "end", F.col("first.id").alias("first_id"))).withColumnRenamed("id", key)
-
-
-def _connected_runs(found: DataFrame, min_words: int) -> DataFrame:
-    """(id, place, start, end, part, run), where a run that spans partitions has one name."""
-    edges = found.where(F.col("right").isNotNull()).orderBy("part", "run", "right", "left", "id", "place").collect()
-    names, bridges = {}, []
-    for one, other in zip(edges, edges[1:], strict=False):
-        if one.part == other.part:
-            continue
-        before, after = common_words(one.left, other.left), common_words(one.right, other.right)
-        if before + after >= min_words:
-            name = names.get((one.part, one.run), (one.part, one.run))
-            names[other.part, other.run] = name
-            bridges += [(x.id, x.place, x.place - before, x.place + after, *name) for x in (one, other)]
-    stretches = found.where("end > start").select("id", "place", "start", "end", "part", "run")
-    if not bridges:
-        return stretches
-    spark = found.sparkSession
-    renamed = spark.createDataFrame([(*k, *v) for k, v in names.items()], "part int, run bigint, to_part int, to_run bigint")
-    moved = stretches.join(F.broadcast(renamed), ["part", "run"], "left").select(
-        "id", "place", "start", "end", F.coalesce("to_part", "part").alias("part"), F.coalesce("to_run", "run").alias("run")
-    )
-    return moved.unionByName(spark.createDataFrame(bridges, stretches.schema))
+    runs = checkpointed(runs.join(checkpointed(shared.select("key")), "key").select("id", "start", "digests"))
+    windows = runs.select("id", "start", F.posexplode("digests").alias("offset", "digest"))
+    windows = windows.select("id", (F.col("start") + F.col("offset")).alias("start"), "digest")
+    place = F.struct("id", "start")
+    firsts = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    firsts = checkpointed(firsts.select("digest", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start")))
+    repeats = windows.join(firsts, "digest").where(place != F.struct("first_id", "first_start"))
+    return _united(repeats.select("id", "start", (F.col("start") + min_words).alias("end"), "first_id")).withColumnRenamed("id", key)
 
 
 def _united(spans: DataFrame) -> DataFrame:
