@@ -3,11 +3,15 @@
 Each stage takes (spark, docs, folder), works on all that the stage before it
 kept, and returns a DataFrame. ``run`` stores every stage's result as Parquet in
 the shared folder, so a lost executor repeats one stage's tasks at most.
+
+The first stage numbers the rows, and later ones name a row by that number, as
+document ids may be missing or repeat.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.llm.exact_dedup import drop_exact_duplicates
 from fleetlake.llm.mixing import mixed_documents
@@ -16,15 +20,19 @@ from fleetlake.llm.quality import keep_good
 from fleetlake.llm.simhash import drop_near_duplicates
 from fleetlake.session import new_work_dir
 
+ROW = "_row"
+
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    return keep_good(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    """Documents that the quality classifier accepts, with their row numbers."""
+    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    labels = spark.read.parquet(f"{folder}/labels.parquet").join(rows.select("doc_id", ROW), "doc_id")
+    return keep_good(rows, labels, ROW)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text."""
-    return drop_exact_duplicates(docs)
+    return drop_exact_duplicates(docs, ROW)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -43,5 +43,8 @@ def numbered(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
 
 
 def without(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The documents whose ``key`` is not among ``ids``, with the columns of ``docs``."""
+    """The documents whose ``key`` is not among ``ids``, with the columns of ``docs``.
+
+    A ``key`` that is null or repeats can't tell rows apart: number them first.
+    """
     return docs.join(ids.select(F.col(key)), key, "left_anti").select(*docs.columns)
