@@ -37,12 +37,12 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, ROW)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return mixed_documents(docs)
+    return mixed_documents(docs, ROW)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ def test_rows_count_not_ids(spark, tmp_path):
     rows = [(1, 1), (1, 1), (2, 1), (2, 2), (None, 3), (None, 4), (None, 1), (None, 4), (5, 5)]
     docs = spark.createDataFrame([(i, prose(t), "web") for i, t in rows], "doc_id bigint, text string, source string")
     spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
-    for n, (_, stage) in enumerate(corpus_pipeline.STAGES[:2]):
+    for n, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{n}")
         docs = spark.read.parquet(f"{tmp_path}/{n}")
         texts = sorted(r.text for r in docs.collect())
