@@ -1,7 +1,7 @@
-"""Near-duplicate vectors by a pivot-permutation index.
+"""Near-duplicate vectors by an index of nearest pivots.
 
-A vector is described by its nearest reference points (pivots) in order. Similar
-vectors see the pivots in a similar order, so an inverted list for every pair of
+A vector is described by the set of its nearest reference points (pivots).
+Similar vectors are near to much the same ones, so an inverted list for every pair of
 pivots holds the vectors that have both among their nearest ones. Two vectors
 that share at least two pivots meet in a list, where their cosine is verified.
 
