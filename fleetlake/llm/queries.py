@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.exact_dedup import exact_duplicates
+from fleetlake.llm.language_model import text_scores
 from fleetlake.llm.mixing import mix_sources
 from fleetlake.llm.packing import pack_documents
 from fleetlake.llm.private_data import private_data
@@ -73,3 +74,9 @@ def repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words and more that repeat an earlier one, in every document."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's text is; a tenth of the documents is held out from learning."""
+    learn = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
+    return text_scores(_table(spark, folder, "documents"), learn)
