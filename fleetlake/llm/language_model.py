@@ -39,13 +39,14 @@ from fleetlake.session import checkpointed
 
 DEPTH = 6
 OPENING = DEPTH - 1
-COMMON = 1 << 20
-GROUP_UNITS = 100_000
+COMMON = 1 << 22
+GROUP_UNITS = 200_000
 GROVE_EVENTS = 200_000
 END = "\n"
 _SLICE_BYTES = 16 << 20
 _BITS = np.arange(8)
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
+_GAMMAS = {plus: _lgamma(np.arange(10_000) + plus) for plus in (0.5, 1)}
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +88,8 @@ def split(texts: pa.Array) -> Words:
     tail = np.where(end - start > 1, line[end - 1], 0) << 8 | line[end]
     before = np.roll(word, 1)
     before[np.diff(text, prepend=-1) > 0] = word[-1]
-    openings, opening = np.unique(((tail[before] << 8) | 32) << (8 * OPENING) | head[word], return_inverse=True)
-    return Words(distinct, word, text, openings, opening)
+    coded = pa.array(((tail[before] << 8) | 32) << (8 * OPENING) | head[word]).dictionary_encode()
+    return Words(distinct, word, text, coded.dictionary.to_numpy(), coded.indices.to_numpy())
 
 
 def with_spaces(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -153,31 +154,38 @@ def _events_of_group(rows: pd.DataFrame) -> pd.DataFrame:
 class Level:
     """All choices under contexts of one depth: how often each went which way, and their weights."""
 
-    def __init__(self, contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray):
-        """Counts of ``symbols`` after ``contexts``; a pair may repeat."""
-        choices = (1 << _BITS) | (symbols[:, None] >> (8 - _BITS))
-        self.keys, first, at = np.unique(contexts[:, None] << 8 | choices, return_index=True, return_inverse=True)
-        self.at = at.reshape(choices.shape)
-        self.ones_taken = (symbols[:, None] >> (7 - _BITS)) & 1
-        self.first = np.unravel_index(first, choices.shape)
-        uses = np.broadcast_to(counts[:, None], choices.shape)
-        self.total = np.bincount(self.at.ravel(), uses.ravel(), len(self.keys))
-        self.ones = np.bincount(self.at.ravel(), (uses * self.ones_taken).ravel(), len(self.keys))
-        self.own, self.log_weighted = weigh(self.total, self.ones, None)
-
-    def mix(self, deeper: Level) -> None:
-        """Weigh these choices against the same ones under longer contexts; both levels have the same rows."""
-        inner = np.bincount(self.at[deeper.first], deeper.log_weighted, len(self.keys))
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray, deeper: Level | None = None, up: np.ndarray | None = None):
+        """``pairs`` of context and byte are sorted, each once; ``up`` gives the pair here of each pair one level deeper."""
+        taken = pairs[:, None] & 255
+        self.ones_taken = (taken >> (7 - _BITS)) & 1
+        keys = (pairs[:, None] >> 8 << 8) | (1 << _BITS) | (taken >> (8 - _BITS))
+        new = np.ones(keys.shape, bool)
+        new[1:] = keys[1:] != keys[:-1]
+        # Sorted pairs keep equal choices together, so that choices are numbered bit by bit without another sort.
+        self.at = (np.cumsum(new.T) - 1).reshape(keys.T.shape).T
+        self.keys, self.first = keys.T[new.T], np.nonzero(new.T)[::-1]
+        self.total, self.ones = (
+            np.bincount(self.at.ravel(), values.ravel(), len(self.keys))
+            for values in (np.broadcast_to(counts[:, None], keys.shape), counts[:, None] * self.ones_taken)
+        )
+        inner = None
+        if deeper is not None:
+            row, bit = deeper.first
+            inner = np.bincount(self.at[up[row], bit], deeper.log_weighted, len(self.keys))
         self.own, self.log_weighted = weigh(self.total, self.ones, inner)
 
-    def predict(self, deeper: np.ndarray | None) -> np.ndarray:
-        """The probability of each row's eight choices, NaN where training never met the context."""
-        return mixed(self.total[self.at], self.ones[self.at], self.own[self.at], self.ones_taken, deeper)
+
+def log_gamma(counts: np.ndarray, plus: float) -> np.ndarray:
+    """log of the gamma function at whole ``counts`` plus 0.5 or 1, mostly read from a table."""
+    table, small = _GAMMAS[plus], counts < len(_GAMMAS[plus])
+    found = table[np.where(small, counts, 0).astype(np.int64)]
+    found[~small] = _lgamma(counts[~small] + plus)
+    return found
 
 
 def weigh(total: np.ndarray, ones: np.ndarray, inner: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """The weight of a context's own estimate, and the log probability of its history under the mixture."""
-    own = _lgamma(ones + 0.5) + _lgamma(total - ones + 0.5) - _lgamma(total + 1) - math.log(math.pi)
+    own = log_gamma(ones, 0.5) + log_gamma(total - ones, 0.5) - log_gamma(total, 1) - math.log(math.pi)
     if inner is None:
         return np.ones(len(own)), own
     both = np.logaddexp(own, inner) - math.log(2)
@@ -185,25 +193,27 @@ def weigh(total: np.ndarray, ones: np.ndarray, inner: np.ndarray | None) -> tupl
 
 
 def mixed(total, ones, own, ones_taken, deeper) -> np.ndarray:
-    """The estimates of one depth mixed with the prediction from longer contexts."""
+    """The estimates of one depth mixed with the prediction from longer contexts; NaN where training never met the context."""
     estimate = (np.where(ones_taken == 1, ones, total - ones) + 0.5) / (total + 1)
     estimate = np.where(total > 0, estimate, np.nan)
     return estimate if deeper is None else np.where(np.isnan(deeper), estimate, own * estimate + (1 - own) * deeper)
 
 
-def subtree(events: np.ndarray, counts: np.ndarray) -> tuple[Level, np.ndarray]:
-    """The level of the last two bytes, and the prediction of each event from it and all below."""
-    deeper, predicted = None, None
+def levels(events: np.ndarray, counts: np.ndarray) -> Iterator[tuple[Level, np.ndarray]]:
+    """From the longest contexts to those of two bytes: each level, and each event's pair in it. Events are sorted."""
+    level, pairs, at = None, events, np.arange(len(events))
     for depth in range(DEPTH, 1, -1):
-        level = Level(events >> (8 * (DEPTH + 1 - depth)), events & 255, counts)
-        if deeper is not None:
-            level.mix(deeper)
-        predicted, deeper = level.predict(predicted), level
-    return deeper, predicted
+        up = None
+        if level is not None:
+            pairs, up = np.unique(pairs >> 16 << 8 | pairs & 255, return_inverse=True)
+            counts, at = np.bincount(up, counts, len(pairs)), up[at]
+        level = Level(pairs, counts, level, up)
+        yield level, at
 
 
 def _roots_of_subtree(rows: pd.DataFrame) -> pd.DataFrame:
-    level, _ = subtree(rows["event"].to_numpy(), rows["trained"].to_numpy(float))
+    rows = rows.sort_values("event")
+    *_, (level, _) = levels(rows["event"].to_numpy(), rows["trained"].to_numpy(float))
     last, choice = level.keys >> 16, level.keys & 255
     return pd.DataFrame({"last": last, "choice": choice, "total": level.total, "ones": level.ones, "inner": level.log_weighted})
 
@@ -227,11 +237,14 @@ def _event_lengths(top: np.ndarray):
     """log10 of each event's probability."""
 
     def measure(rows: pd.DataFrame) -> pd.DataFrame:
-        events = rows["event"].to_numpy()
-        level, predicted = subtree(events, rows["trained"].to_numpy(float))
-        choices = level.keys[level.at] & 255
+        rows = rows.sort_values("event")
+        events, predicted = rows["event"].to_numpy(), None
+        for level, at in levels(events, rows["trained"].to_numpy(float)):
+            choice = level.at[at]
+            predicted = mixed(level.total[choice], level.ones[choice], level.own[choice], level.ones_taken[at], predicted)
+        choices = level.keys[choice] & 255
         for context in ((events >> (8 * DEPTH)) + 1)[:, None], 0:
-            predicted = mixed(*top[:, context, choices], level.ones_taken, predicted)
+            predicted = mixed(*top[:, context, choices], level.ones_taken[at], predicted)
         predicted = np.where(np.isnan(predicted), 0.5, predicted)
         return pd.DataFrame({"event": events, "log10": np.log10(predicted).sum(axis=1)})
 
