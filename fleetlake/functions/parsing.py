@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: unlike $, it does not match before a last line break.
 # Accepted timestamp text: date, space or 'T', time, optional fraction, optional 'Z'.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?\z"
 # Plain or exponent decimal numbers; no thousands separators, symbols or words.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # Signed integer text.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 # Calendar date text.
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 # Accepted spellings of a boolean flag (compared lower-case).
 TRUE_WORDS = ["true", "t", "yes", "y", "1"]
 FALSE_WORDS = ["false", "f", "no", "n", "0"]
@@ -56,7 +57,7 @@ def parse_utc_timestamp(text: Column | str) -> Column:
 def parse_epoch_millis(text: Column | str) -> Column:
     """Parse exactly 13 digits as milliseconds since 1970-01-01 UTC."""
     t = _col(text)
-    return F.when(t.rlike("^[0-9]{13}$"), F.timestamp_millis(t.try_cast("bigint")))
+    return F.when(t.rlike(r"^[0-9]{13}\z"), F.timestamp_millis(t.try_cast("bigint")))
 
 
 def parse_finite_double(text: Column | str) -> Column:

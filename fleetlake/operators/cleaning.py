@@ -62,7 +62,7 @@ DUPLICATE = "duplicate"
 # Severity levels a reading may carry, after trimming and upper-casing.
 SEVERITY_LEVELS = ["LOW", "MEDIUM", "HIGH", "CRITICAL"]
 # A market is a two-letter country code.
-COUNTRY_PATTERN = r"^[A-Z]{2}$"
+COUNTRY_PATTERN = r"^[A-Z]{2}\z"
 
 TELEMETRY_KEY = ["vin", "event_timestamp", "dtc_code"]
 TELEMETRY_ORDER = ["source_file", *SENSOR_COLUMNS, "severity", "country"]

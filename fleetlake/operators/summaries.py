@@ -109,48 +109,31 @@ def service_kpi_summary(
     return out.select(*SERVICE_KPI_SUMMARY.columns)
 
 
-def warning_or_critical_events(count: Column, severity: Column) -> Column:
-    """Aggregate: events of rows whose severity is exactly HIGH or CRITICAL (case matters)."""
-    return F.sum(F.when(severity.isin("HIGH", "CRITICAL"), count).otherwise(F.lit(0)))
-
-
-def risk_band(critical_dtc_events: Column, high_events: Column) -> Column:
-    """First match wins: critical trouble codes, then HIGH events, else NORMAL."""
-    return (
-        F.when(critical_dtc_events > 0, F.lit(CRITICAL_ATTENTION))
-        .when(high_events > 0, F.lit(WATCHLIST))
-        .otherwise(F.lit(NORMAL))
-    )
+#: What the risk view says of each group of the daily summary. Means are unweighted means of the rows' means, and
+#: severity is compared exactly (case matters).
+RISK_MEASURES = {
+    "telemetry_events": "sum(telemetry_event_count)",
+    "affected_vehicle_groups": "sum(affected_vehicle_count)",
+    "critical_dtc_events": "sum(critical_dtc_count)",
+    "warning_or_critical_events": "sum(CASE WHEN severity IN ('HIGH', 'CRITICAL') THEN telemetry_event_count ELSE 0 END)",
+    "avg_battery_voltage": "avg(avg_battery_voltage)",
+    "avg_engine_temp_c": "avg(avg_engine_temp_c)",
+    "risk_band": f"""CASE WHEN sum(critical_dtc_count) > 0 THEN '{CRITICAL_ATTENTION}'
+        WHEN sum(CASE WHEN severity = 'HIGH' THEN telemetry_event_count ELSE 0 END) > 0 THEN '{WATCHLIST}'
+        ELSE '{NORMAL}' END""",
+}
 
 
 def vehicle_health_risk_story(summary: DataFrame) -> DataFrame:
-    """Roll the daily summary up to date, model, region and country with a risk band.
+    """Roll the daily summary up to date, model, region and country with a risk band."""
+    return summary.groupBy(*RISK_KEYS).agg(*(F.expr(measure).alias(name) for name, measure in RISK_MEASURES.items()))
 
-    Means are unweighted means of the group rows' means, and severity is
-    compared exactly (case matters), as the published view defines them.
-    """
-    n = F.col("telemetry_event_count")
-    sev = F.col("severity")
-    agg = summary.groupBy(*RISK_KEYS).agg(
-        F.sum(n).alias("telemetry_events"),
-        F.sum("affected_vehicle_count").alias("affected_vehicle_groups"),
-        F.sum("critical_dtc_count").alias("critical_dtc_events"),
-        warning_or_critical_events(n, sev).alias("warning_or_critical_events"),
-        F.avg("avg_battery_voltage").alias("avg_battery_voltage"),
-        F.avg("avg_engine_temp_c").alias("avg_engine_temp_c"),
-        F.sum(F.when(sev == "HIGH", n).otherwise(F.lit(0))).alias("_high_events"),
-    )
-    band = risk_band(F.col("critical_dtc_events"), F.col("_high_events"))
-    return agg.select(
-        *RISK_KEYS,
-        F.col("telemetry_events").cast("bigint"),
-        F.col("affected_vehicle_groups").cast("bigint"),
-        F.col("critical_dtc_events").cast("bigint"),
-        F.col("warning_or_critical_events").cast("bigint"),
-        "avg_battery_voltage",
-        "avg_engine_temp_c",
-        band.alias("risk_band"),
-    )
+
+def risk_story_sql(summary: str) -> str:
+    """``vehicle_health_risk_story`` as the text of a view over the table ``summary``."""
+    measures = ", ".join(f"{measure} AS {name}" for name, measure in RISK_MEASURES.items())
+    keys = ", ".join(RISK_KEYS)
+    return f"SELECT {keys}, {measures} FROM {summary} GROUP BY {keys}"
 
 
 RANKING_COLUMNS = [

@@ -227,20 +227,36 @@ def register_date_first(
     return out
 
 
-def _insert_overwrite_date(spark: SparkSession, table: str, rows: DataFrame, business_date: str) -> None:
-    d = check_business_date(business_date)
-    target_cols = [c for c in spark.table(table).columns if c != "business_date"]
+def _overwrite_partition(spark: SparkSession, table: str, rows: DataFrame, value: str, key: str = "business_date") -> None:
+    target_cols = [c for c in spark.table(table).columns if c != key]
     view = f"_fleetlake_stage_{uuid.uuid4().hex}"
     rows.select(*target_cols).createOrReplaceTempView(view)
     try:
         spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION (business_date = {_sql_string(d)}) "
+            f"INSERT OVERWRITE TABLE {table} PARTITION ({quote(key)} = {_sql_string(value)}) "
             f"SELECT {', '.join(quote(c) for c in target_cols)} FROM {quote(view)}"
         )
     finally:
         spark.catalog.dropTempView(view)
 
 
+def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, key: str, values: list) -> None:
+    """Replace the partitions of ``table`` with the given values of ``key`` by those of ``rows``; others stay.
+
+    Values without rows are emptied.
+    """
+    new = rows.where(F.col(key).isin(values)).select(*spark.table(table).columns)
+    # By path: an insert into a table overwrites all partitions whatever the writer's options say.
+    new.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(
+        _location(spark, table)
+    )
+    recover_partitions(spark, table)
+    kept = {r[0] for r in new.select(key).distinct().collect()}
+    for value in values:
+        if value not in kept:
+            _overwrite_partition(spark, table, spark.createDataFrame([], new.schema), str(value), key)
+
+
 def append_date_slice(spark: SparkSession, stage: DataFrame, table: str, business_date: str) -> None:
     """Insert the stage's rows of one date into a date-partitioned table, matching columns by name.
 
@@ -257,7 +273,7 @@ def delete_date_slice(spark: SparkSession, table: str, business_date: str) -> No
     """Remove one date's rows; other dates are untouched. Parquet tables have no DELETE,
     so the date's partition is overwritten with no rows."""
     empty = spark.createDataFrame([], spark.table(table).schema)
-    _insert_overwrite_date(spark, table, empty, business_date)
+    _overwrite_partition(spark, table, empty, check_business_date(business_date))
 
 
 def reload_date_slice(spark: SparkSession, stage: DataFrame, table: str, business_date: str) -> None:
@@ -266,7 +282,43 @@ def reload_date_slice(spark: SparkSession, stage: DataFrame, table: str, busines
     A rerun gives the same table; an empty stage empties the date.
     """
     d = check_business_date(business_date)
-    _insert_overwrite_date(spark, table, stage.where(F.col("business_date") == F.lit(d)), d)
+    _overwrite_partition(spark, table, stage.where(F.col("business_date") == F.lit(d)), d)
+
+
+def _location(spark: SparkSession, table: str, partition: str = "") -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table} {partition}").where("col_name = 'Location'")
+    return rows.first().data_type.rstrip("/")
+
+
+def write_unseen_date(spark: SparkSession, stage: DataFrame, table: str, business_date: str) -> str:
+    """Write a date's new rows where no reader of ``table`` looks yet, and return the folder for ``show_date``.
+
+    A date has two folders, of which its partition names one. The rows go to the
+    other, over whatever a load that stopped midway left there. Readers that
+    started before the switch keep the old folder until the load after next.
+    """
+    d = check_business_date(business_date)
+    key = f"PARTITION (business_date = {_sql_string(d)})"
+    exists = not spark.sql(f"SHOW PARTITIONS {table} {key}").isEmpty()
+    shown = _location(spark, table, key) if exists else ""
+    folders = [f"{_location(spark, table)}/_versions/{version}/business_date={d}" for version in ("a", "b")]
+    folder = folders[shown == folders[0]]
+    columns = [c for c in spark.table(table).columns if c != "business_date"]
+    stage.where(F.col("business_date") == F.lit(d)).select(*columns).write.mode("overwrite").parquet(folder)
+    return folder
+
+
+def show_date(spark: SparkSession, table: str, business_date: str, folder: str) -> None:
+    """Let readers of ``table`` see the rows in ``folder`` as the date's only rows, from one moment to the next."""
+    key, location = f"PARTITION (business_date = {_sql_string(check_business_date(business_date))})", _sql_string(folder)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {key} LOCATION {location}")
+    spark.sql(f"ALTER TABLE {table} {key} SET LOCATION {location}")
+    spark.catalog.refreshTable(table)
+
+
+def switch_date(spark: SparkSession, stage: DataFrame, table: str, business_date: str) -> None:
+    """``reload_date_slice`` for readers that must never see a part: all new rows appear at once."""
+    show_date(spark, table, business_date, write_unseen_date(spark, stage, table, business_date))
 
 
 def count_date_rows(table_rows: DataFrame, table_name: str, business_date: str) -> DataFrame:
@@ -310,25 +362,7 @@ def quality_report_latest_first(report: DataFrame, business_date: str) -> DataFr
     )
 
 
-_EVENTS = "sum(telemetry_event_count) FILTER (WHERE severity = '{}')"
-
-#: The published risk view: totals first, then what they say, in the words and order of ``summaries.risk_band``.
-RISK_VIEW_SQL = f"""
-SELECT {", ".join(summaries.RISK_KEYS)}, telemetry_events, affected_vehicle_groups, critical_dtc_events,
-       coalesce(high_events, 0) + coalesce(critical_events, 0) AS warning_or_critical_events,
-       avg_battery_voltage, avg_engine_temp_c,
-       if(critical_dtc_events > 0, '{summaries.CRITICAL_ATTENTION}',
-          if(high_events > 0, '{summaries.WATCHLIST}', '{summaries.NORMAL}')) AS risk_band
-FROM (
-    SELECT {", ".join(summaries.RISK_KEYS)}, {_EVENTS.format("HIGH")} AS high_events,
-           {_EVENTS.format("CRITICAL")} AS critical_events, sum(telemetry_event_count) AS telemetry_events,
-           sum(affected_vehicle_count) AS affected_vehicle_groups, sum(critical_dtc_count) AS critical_dtc_events,
-           avg(avg_battery_voltage) AS avg_battery_voltage, avg(avg_engine_temp_c) AS avg_engine_temp_c
-    FROM {{summary}} GROUP BY ALL) AS totals
-"""
-
-
 def create_risk_view(spark: SparkSession, database: str) -> None:
     summary = qualified(database, "daily_vehicle_health_summary")
     view = qualified(database, "vehicle_health_risk_story")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {RISK_VIEW_SQL.format(summary=summary)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {summaries.risk_story_sql(summary)}")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import cleaning, enrichment, partitions, quality, summaries
+from fleetlake.operators.fingerprints import changed_groups
 from fleetlake.plans import catalog
 from fleetlake.schemas import (
     CLEAN_SALES,
@@ -43,7 +44,7 @@ from fleetlake.sources.partitioned import (
     stage_date_slice,
     write_curated_parquet,
 )
-from fleetlake.sources.sales_csv import below, read_sales_csv, sales_records
+from fleetlake.sources.sales_csv import below, read_large_sales_csv, read_sales_csv, sales_records
 
 DEFAULT_DATABASE = "vehicle_health"
 _ARCHIVE_DATE = re.compile(r"vehicle_health_(\d{4})_(\d{2})_(\d{2})\.zip$")
@@ -213,9 +214,9 @@ def publish_business_date(
 ) -> DataFrame:
     """Reload one date of the four published tables from the curated area and reconcile.
 
-    Creates the published tables and the risk view when missing, replaces the
-    date's partition of each table with the staged rows of that date and
-    returns one reconciliation row per table. Raises when a delta is not 0.
+    Creates the published tables and the risk view when missing, writes the
+    staged rows of the date beside those of each table and switches its
+    partition to them, so that readers see all old rows or all new ones. Returns one reconciliation row per table. Raises when a delta is not 0.
     """
     use_utc(spark)
     d = check_business_date(business_date)
@@ -225,7 +226,7 @@ def publish_business_date(
         pub = published_spec(spec)
         table = catalog.create_table(spark, database, pub, f"{published_root.rstrip('/')}/{spec.name}")
         stage = stage_for_publish(spark, curated_root, spec, d, layout).checkpoint(eager=True)
-        catalog.reload_date_slice(spark, stage, table, d)
+        catalog.switch_date(spark, stage, table, d)
         recon.append(catalog.reconcile_row_counts(stage, spark.table(table), spec.name, d))
     catalog.create_risk_view(spark, database)
     out = recon[0]
@@ -238,27 +239,13 @@ def publish_business_date(
     return out
 
 
-def _date_differences(curated: DataFrame, published: DataFrame) -> DataFrame:
-    """Dates whose published rows differ from the curated ones, compared as multisets of whole rows."""
-    side = F.col("_side")
-    both = curated.withColumn("_side", F.lit(1)).unionByName(published.withColumn("_side", F.lit(-1)))
-    rows = both.groupBy(*curated.columns).agg(
-        F.sum(side).alias("balance"), F.count_if(side == 1).alias("staged"), F.count_if(side == -1).alias("held")
-    )
-    dates = rows.groupBy("business_date").agg(
-        F.bool_or(F.col("balance") != 0).alias("differs"),
-        F.sum("held").alias("rows_before"),
-        F.sum("staged").alias("staging_row_count"),
-    )
-    return dates.where("differs").drop("differs")
-
-
 def publish_catch_up(spark: SparkSession, curated_root: str, published_root: str, database: str) -> DataFrame:
     """Bring every date of the published tables in line with the curated area.
 
     Only dates that are missing, doubled or changed are reloaded, each as
     ``publish_business_date`` does it; a published date without curated rows is
-    emptied. One row per table and date reloaded; a second run returns none.
+    emptied. Rows are compared by fingerprints per date, so neither table is
+    shuffled. One row per table and date reloaded; a second run returns none.
     The dates to reload are collected: one small row per table and date.
     """
     use_utc(spark)
@@ -270,14 +257,14 @@ def publish_catch_up(spark: SparkSession, curated_root: str, published_root: str
             spark, database, published_spec(spec), f"{published_root.rstrip('/')}/{spec.name}"
         )
         curated = scan_partitioned_parquet(spark, table_root(curated_root, spec), spec)
-        todo = _date_differences(curated, spark.table(table).select(*spec.columns)).collect()
+        todo = changed_groups(spark.table(table).select(*spec.columns), curated, "business_date").collect()
         for r in todo:
-            catalog.reload_date_slice(spark, curated, table, r.business_date)
+            catalog.switch_date(spark, curated, table, r.business_date)
         dates = [r.business_date for r in todo]
         held = catalog.rows_per_date(spark, table).where(F.col("business_date").isin(dates)).collect() if dates else []
         after = {r.business_date: r.row_count for r in held}
         reloaded += [
-            (spec.name, r.business_date, r.rows_before, r.staging_row_count, after.get(r.business_date, 0)) for r in todo
+            (spec.name, r.business_date, r.rows_before, r.rows_after, after.get(r.business_date, 0)) for r in todo
         ]
     catalog.create_risk_view(spark, database)
     bad = [f"{name} {d}" for name, d, _, staged, held in reloaded if staged != held]
@@ -399,13 +386,46 @@ def load_new_sales_files(spark: SparkSession, raw_root: str, clean_path: str, le
     return _sales_ledger(spark, ledger_path)
 
 
+def sync_sales_export(spark: SparkSession, export_path: str, clean_path: str, database: str) -> DataFrame:
+    """Bring the clean sales table in line with a full export, rewriting only order dates that differ.
+
+    Lines are compared in all columns, repeats counted, order ignored. Returns
+    one row per order date that differed, with its lines and revenue before and
+    after; a second run returns none. The dates to rewrite are collected: one
+    small row each.
+    """
+    use_utc(spark)
+    tagged = cleaning.tag_sales(sales_records(read_large_sales_csv(spark, export_path)))
+    wanted = checkpointed(tagged.where(F.col("reject_reason").isNull()).select(*CLEAN_SALES.columns))
+    catalog.ensure_database(spark, database)
+    table = catalog.create_table(spark, database, CLEAN_SALES, clean_path)
+    if path_exists(spark, clean_path):
+        catalog.recover_partitions(spark, table)
+    held = spark.table(table).select(*CLEAN_SALES.columns)
+    changed = checkpointed(changed_groups(held, wanted, "order_date"))
+    dates = [r.order_date for r in changed.collect()]
+    before = checkpointed(_revenue(held, dates, "revenue_before"))
+    if dates:
+        catalog.replace_partitions(spark, wanted, table, "order_date", dates)
+    revenue = before.join(_revenue(wanted, dates, "revenue_after"), "order_date", "full_outer")
+    return changed.join(revenue, "order_date", "left").select(
+        "order_date", F.col("rows_before").alias("lines_before"), F.col("rows_after").alias("lines_after"),
+        *(F.coalesce(name, F.lit(0.0)).alias(name) for name in ("revenue_before", "revenue_after")),
+    )
+
+
+def _revenue(lines: DataFrame, dates: list, name: str) -> DataFrame:
+    total = F.round(F.sum(F.col("total_amount").cast("decimal(38,2)")), 2).cast("double")
+    return lines.where(F.col("order_date").isin(dates)).groupBy("order_date").agg(total.alias(name))
+
+
 # --- catalog partition sync ---------------------------------------------------
 
 
-def sync_partitions(spark: SparkSession, listing: DataFrame, catalog_path: str) -> DataFrame:
+def sync_partitions(spark: SparkSession, listing: DataFrame, catalog_path: str, bucket_uri: str) -> DataFrame:
     """Add to a partition catalog table the partitions present in storage but not registered.
 
-    Existing registrations are never removed or changed. The new partitions are
+    The catalog stores a full URI, ``bucket_uri`` followed by the listed prefix. Existing registrations are never removed or changed. The new partitions are
     fixed (checkpointed) before the catalog is appended to, and returned.
     """
     registered = spark.read.parquet(catalog_path)
@@ -414,7 +434,7 @@ def sync_partitions(spark: SparkSession, listing: DataFrame, catalog_path: str)
         "table_name",
         F.element_at("partition_values", 1).alias("partition_value_1"),
         F.when(F.size("partition_values") >= 2, F.element_at("partition_values", 2)).alias("partition_value_2"),
-        F.col("location"),
+        F.concat(F.lit(bucket_uri.rstrip("/") + "/"), "location").alias("location"),
         F.current_timestamp().alias("registered_at"),
     )
     rows.select(*registered.columns).write.mode("append").parquet(catalog_path)

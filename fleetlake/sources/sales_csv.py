@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlake.schemas import RAW_SALES_COLUMNS
+from fleetlake.sources.split_csv import csv_records
 
 CORRUPT_COLUMN = "corrupt_record"
+_SCHEMA = StructType([StructField(c, StringType()) for c in [*RAW_SALES_COLUMNS, CORRUPT_COLUMN]])
+#: RFC 4180 quoting: a quote inside a quoted value is doubled.
+_FORMAT = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "quote": '"', "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def below(path: Column, root: str) -> Column:
@@ -28,9 +35,9 @@ def read_sales_csv(
 ) -> DataFrame:
     """Read a folder of sales CSV files under a declared all-text schema.
 
-    Files follow RFC 4180 quoting (a quote inside a quoted field is doubled).
     Quoted values may hold line breaks, so each file is read by one task; where
-    no value does, ``line_breaks=False`` lets Spark split large files.
+    no value does, ``line_breaks=False`` lets Spark split large files, and
+    ``read_large_sales_csv`` splits files of either kind.
     Values are not trimmed; empty values read as NULL. A line whose field count
     does not fit the header is kept, with its raw text in ``corrupt_record``.
     ``source_file`` is the file's base name, or with ``root`` its path below that folder.
@@ -38,20 +45,25 @@ def read_sales_csv(
     source = F.col("_metadata.file_name")
     if root is not None:
         source = below(F.col("_metadata.file_path"), root)
-    schema = StructType([StructField(c, StringType()) for c in RAW_SALES_COLUMNS] + [StructField(CORRUPT_COLUMN, StringType())])
     df = (
-        spark.read.schema(schema)
+        spark.read.schema(_SCHEMA)
         .option("header", True)
         .option("multiLine", line_breaks)
-        .option("mode", "PERMISSIVE")
         .option("columnPruning", False)  # a record's fields are counted whichever columns are read
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
-        .option("quote", '"')
-        .option("escape", '"')
+        .options(**_FORMAT)
         .csv(path)
     )
+    return _lines(df, source)
+
+
+def read_large_sales_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The rows of ``read_sales_csv``, where many tasks share each file, line breaks in values or not."""
+    records = csv_records(spark, path).where("number > 1")  # the first is the header
+    fields = F.from_csv("record", F.lit(_SCHEMA.simpleString()[7:-1].replace(":", " ")), _FORMAT)
+    return _lines(records.select("file", fields.alias("fields")).select("file", "fields.*"), F.element_at(F.split("file", "/"), -1))
+
+
+def _lines(df: DataFrame, source: Column) -> DataFrame:
     fields = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in RAW_SALES_COLUMNS]
     return df.select(source.alias("source_file"), *fields, F.col(CORRUPT_COLUMN))

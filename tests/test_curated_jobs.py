@@ -9,10 +9,13 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake.operators.fingerprints import changed_groups
 from fleetlake.plans import backfill, catalog, jobs
 from fleetlake.plans.erasure import erase_vehicles
 from fleetlake.schemas import CURATED_TABLES, PUBLISHED_TABLES
 from fleetlake.sources.partitioned import DATE_FIRST, list_dates, scan_partitioned_parquet, write_curated_parquet
+from fleetlake.sources.sales_csv import read_large_sales_csv, read_sales_csv
+from fleetlake.sources.split_csv import UnclosedQuote, csv_records
 
 DATES = ("2026-03-02", "2026-03-03")
 READINGS = "vin,event_timestamp,odometer_km,dtc_code,severity,country\n"
@@ -91,3 +94,74 @@ def test_erased_vehicle_leaves_no_row(spark, area, tmp_path):
     assert {r.model for r in after["daily_vehicle_health_summary"]} == {"A/B", None}
     assert after["data_quality_report"] and len(after["data_quality_report"]) == len(before["data_quality_report"])
     assert all(b == a for name in ("unknown", "V1") for b, a in counts[name].values())
+
+
+def test_one_changed_value_is_found(spark, area):
+    db, out, curated = f"changed_{uuid.uuid4().hex[:8]}", str(area / "changed"), str(area / "curated")
+    jobs.publish_catch_up(spark, curated, out, db)
+    kpis = f"`{db}`.`service_kpi_summary`"
+    altered = spark.table(kpis).where(F.col("business_date") == DATES[1]).withColumn("dealer_tier", F.lit("GOLD"))
+    catalog.reload_date_slice(spark, altered.checkpoint(), kpis, DATES[1])
+    (row,) = jobs.publish_catch_up(spark, curated, out, db).collect()
+    assert (row.table_name, row.business_date) == ("service_kpi_summary", DATES[1])
+    assert row.rows_before == row.staging_row_count == row.iceberg_row_count > 0
+    assert spark.table(kpis).where("dealer_tier = 'GOLD'").isEmpty()
+
+
+def test_a_stopped_load_is_never_seen(spark, area):
+    db, out, curated = f"stopped_{uuid.uuid4().hex[:8]}", str(area / "stopped"), str(area / "curated")
+    jobs.publish_business_date(spark, curated, out, db, DATES[0])
+    name = "daily_vehicle_health_summary"
+    table, spec = f"`{db}`.`{name}`", next(s for s in PUBLISHED_TABLES if s.name == name)
+    old, reader = spark.table(table).collect(), spark.table(table).rdd  # planned now, read later
+    new = scan_partitioned_parquet(spark, f"{curated}/{name}", spec).withColumn("severity", F.lit("LOW"))
+    catalog.write_unseen_date(spark, new.limit(1), table, DATES[0])
+    assert sorted(spark.table(table).collect(), key=str) == sorted(old, key=str)
+    catalog.switch_date(spark, new, table, DATES[0])
+    assert sorted(reader.collect(), key=str) == sorted(old, key=str)  # it began before the switch
+    assert same_rows(spark.table(table).select(*spec.columns), new.where(F.col("business_date") == DATES[0]))
+
+
+def test_fingerprints_tell_missing_values_and_repeats_apart(spark):
+    rows = lambda *values: spark.createDataFrame([("d", *v) for v in values], "day string, a string, b string")
+    changed = lambda a, b: not changed_groups(a, b, "day").isEmpty()
+    one, two = (None, "x"), ("x", None)
+    assert changed(rows(one), rows(two)) and changed(rows(one, one), rows(one)) and changed(rows(one, one, two), rows(one, two, two))
+    assert not changed(rows(one, two, one), rows(two, one, one))
+
+
+def test_sales_export_is_read_by_many_tasks(spark, tmp_path):
+    # Made-up order lines: line breaks, doubled quotes, a blank line and a record with a field too many.
+    names = ["Mat", 'Mat "XL"', "Floor\nMat", '"\n\n"', "", "Öl\r\nFilter", ","]
+    quoted = lambda values: ",".join('"' + v.replace('"', '""') + '"' for v in values)
+    lines = [quoted([str(i), "C", names[i % 7], "2", "1.50", f"2026-03-{1 + i % 9:02}"]) for i in range(900)]
+    lines[5:5] = ["", quoted("1234567")]
+    header = "order_id,customer_id,product_name,quantity,unit_price,order_date"
+    path = str(tmp_path / "export.csv")
+    with open(path, "w", newline="") as out:
+        out.write("\n".join([header, *lines]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1777")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 20
+        got = read_large_sales_csv(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(str, got)) == sorted(map(str, read_sales_csv(spark, path).collect())) and len(got) == 901
+
+    clean, db = str(tmp_path / "clean"), f"export_{uuid.uuid4().hex[:8]}"
+    first = jobs.sync_sales_export(spark, path, clean, db).collect()
+    assert {(r.lines_before, r.lines_after, r.revenue_after) for r in first} == {(0, 100, 300.0)} and len(first) == 9
+    assert jobs.sync_sales_export(spark, path, clean, db).isEmpty()
+    gone = str(tmp_path / "gone.csv")  # the same export without one day's lines
+    with open(gone, "w", newline="") as out:
+        out.write("\n".join([header, *(line for line in lines if "2026-03-04" not in line)]) + "\n")
+    (row,) = jobs.sync_sales_export(spark, gone, clean, db).collect()
+    assert (str(row.order_date), row.lines_before, row.lines_after, row.revenue_after) == ("2026-03-04", 100, 0, 0.0)
+    assert jobs.sync_sales_export(spark, gone, clean, db).isEmpty()
+
+
+def test_an_open_quote_is_an_error(spark, tmp_path):
+    (tmp_path / "torn.csv").write_text('a,b\n"1,2\n3,4\n')  # deliberately corrupted for the test
+    with pytest.raises(UnclosedQuote):
+        csv_records(spark, str(tmp_path / "torn.csv"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fleetlake.functions.parsing import parse_whole_number, percent_decode
+from fleetlake.functions.parsing import parse_finite_double, parse_whole_number, percent_decode
+from fleetlake.operators.cleaning import check_telemetry
 from fleetlake.operators.components import connected_components
 from fleetlake.plans import catalog
+from fleetlake.schemas import RAW_TELEMETRY_COLUMNS
 from fleetlake.sources.sales_csv import read_sales_csv
 
 
@@ -44,3 +46,15 @@ def test_a_quoted_line_break_stays_in_its_value(spark, tmp_path):
     rows = {r.order_id: r for r in read_sales_csv(spark, str(tmp_path)).collect()}
     assert len(rows) == 2 and rows["1"].product_name == "Floor\nMat" and rows["1"].corrupt_record is None
     assert rows["2"].corrupt_record.strip() == "2,C,Mat,2,1.5"
+
+
+def test_a_last_line_break_is_part_of_a_value(spark):
+    rows = spark.createDataFrame([("12",), ("12\n",)], "t string").select(parse_finite_double("t").alias("n")).collect()
+    assert [r.n for r in rows] == [12.0, None]
+    reading = {"vin": "V1", "event_timestamp": "2026-03-15 10:00:00", "severity": "LOW"}
+    rows = [{**reading, "country": "DE"}, {**reading, "country": "DE\n", "vin": "V2"}]
+    raw = spark.createDataFrame([tuple(r.get(c) for c in RAW_TELEMETRY_COLUMNS) for r in rows],
+                                ", ".join(f"{c} string" for c in RAW_TELEMETRY_COLUMNS))
+    raw = raw.withColumns({"business_date": F.lit("2026-03-15"), "source_file": F.lit("a.csv")})
+    checked = {r.vin: r.reject_reason for r in check_telemetry(raw).collect()}
+    assert checked == {"V1": None, "V2": "invalid_value"}
