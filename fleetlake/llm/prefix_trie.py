@@ -19,9 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.llm.sketch import Sketch, count_min
 from fleetlake.session import checkpointed
 
-_BLOCK = 1 << 16
 _PIECE = 10_000
 
 
@@ -42,7 +42,8 @@ def prefix_trie(
     subtree). Ends: conv_id and depth of the node, member.
     """
     rows = _prefixes(turns, ids, key)
-    screened = rows.mapInPandas(_tails(_sketch(rows, most_cells)), rows.schema.simpleString()[7:-1] + ", tail boolean, head boolean")
+    sketch = count_min(rows.select(F.col("a").alias("digest"), F.lit(1).alias("uses")), rows.count(), most_cells)
+    screened = rows.mapInPandas(_tails(sketch), rows.schema.simpleString()[7:-1] + ", tail boolean, head boolean")
     shared = screened.where(~F.col("tail"))
     goes_on = F.col("last") > F.col("depth")
     groups = shared.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("node"), F.max(goes_on).alias("inner"))
@@ -112,46 +113,7 @@ def _own_parts(members: DataFrame) -> DataFrame:
     )
 
 
-def _cells(digests: pd.Series, width: int) -> np.ndarray:
-    return (digests.to_numpy().view(np.uint64) % np.uint64(width)).astype(np.int64)
-
-
-def _sketch(rows: DataFrame, most_cells: int) -> np.ndarray:
-    """Count-min sketch of all prefixes: two lines of cells, one for each digest, that count up to two."""
-    width = _BLOCK
-    wanted = min(most_cells, 8 * rows.count())
-    while width < wanted:
-        width *= 2
-
-    def add(cells: np.ndarray, at: np.ndarray) -> None:
-        at, n = np.unique(at, return_counts=True)
-        cells[at] = np.minimum(cells[at] + n, 2)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cells = np.zeros(2 * width, np.uint8)
-        for batch in batches:
-            add(cells, _cells(batch["a"], width))
-            add(cells, _cells(batch["b"], width) + width)
-        blocks = cells.reshape(-1, _BLOCK)
-        used = np.flatnonzero(blocks.any(axis=1))
-        yield pd.DataFrame({"block": used, "cells": [blocks[n].tobytes() for n in used]})
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merged: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, cells in zip(batch["block"], batch["cells"], strict=True):
-                merged[block] = np.minimum(merged.get(block, 0) + np.frombuffer(cells, np.uint8), 2)
-        yield pd.DataFrame({"block": list(merged), "cells": [cells.tobytes() for cells in merged.values()]})
-
-    schema = "block bigint, cells binary"
-    blocks = rows.select("a", "b").mapInPandas(count, schema).repartition("block").mapInPandas(merge, schema)
-    sketch = np.zeros((2 * width // _BLOCK, _BLOCK), np.uint8)
-    for block, cells in blocks.toLocalIterator():
-        sketch[block] = np.frombuffer(cells, np.uint8)
-    return rows.sparkSession.sparkContext.broadcast(sketch.reshape(2, width))
-
-
-def _tails(sketch):
+def _tails(sketch: Sketch):
     """Mark each conversation's rows from the first prefix that occurs once; that one is the tail's head.
 
     Rows come as they were stored: conversation by conversation, from the root down.
@@ -159,12 +121,10 @@ def _tails(sketch):
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before, in_tail = None, False
-        lines = sketch.value
         for batch in batches:
             if not len(batch):
                 continue
-            width = lines.shape[1]
-            once = np.minimum(lines[0][_cells(batch["a"], width)], lines[1][_cells(batch["b"], width)]) == 1
+            once = sketch.once(batch["a"].to_numpy())
             ids = batch["id"].to_numpy()
             new = np.append(ids[0] != before, ids[1:] != ids[:-1])
             goes_on = in_tail and not new[0]

@@ -8,8 +8,8 @@ no text loses its last copy.
 Most windows occur once. To drop them before they are compared, every window is
 known by the lowest of the keys in it, where a key hashes ``KEY`` words. As the
 choice depends on the words alone, equal windows have the same key, and
-neighbouring windows mostly share one. Only windows whose key occurs again are
-compared.
+neighbouring windows mostly share one. A count-min sketch of the keys tells which
+occur once; their windows never leave the task that reads the text.
 """
 
 from __future__ import annotations
@@ -22,11 +22,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.llm.sketch import Sketch, count_min
 from fleetlake.session import checkpointed
 
 KEY = 12
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _FEW = 64
+_LETTERS_PER_KEY = 100
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -56,31 +58,47 @@ def text_windows(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarr
     return low, _combined(keys, [*range(0, min_words - KEY, KEY), min_words - KEY])
 
 
-def _runs(min_words: int, digests: bool):
-    """Neighbouring windows of one key: where they start, whether one of them occurred before in the text, their digests."""
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), _FEW):
+            yield batch.iloc[at : at + _FEW]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), _FEW):
-                rows = batch.iloc[at : at + _FEW]
-                sizes, keys, starts, again, parts = [], [], [], [], []
-                for text in rows["text"]:
-                    low, windows = text_windows(text, min_words)
+
+def _keys(min_words: int):
+    """The key of each run of neighbouring windows, counted twice where one of them occurred before in the text."""
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _slices(batches):
+            found, uses = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for text in rows["text"]:
+                low, windows = text_windows(text, min_words)
+                if len(low):
                     edges = np.flatnonzero(np.diff(low, prepend=~low[:1]))
-                    sizes.append(len(edges))
-                    keys.append(low[edges].view(np.int64))
-                    starts.append(edges)
-                    if digests:
-                        parts += np.split(windows.view(np.int64), edges[1:]) if len(edges) else []
-                        continue
                     seen = np.ones(len(windows), bool)
                     seen[np.unique(windows, return_index=True)[1]] = False
-                    again.append(np.logical_or.reduceat(seen, edges) if len(edges) else seen)
-                ids = rows["id"].repeat(sizes).to_numpy()
-                found = pd.DataFrame({"id": ids, "key": np.concatenate(keys), "start": np.concatenate(starts)})
-                yield found.assign(digests=pd.Series(parts, dtype=object)) if digests else found.assign(again=np.concatenate(again))
+                    found.append(low[edges].view(np.int64))
+                    uses.append(1 + np.logical_or.reduceat(seen, edges))
+            yield pd.DataFrame({"digest": np.concatenate(found), "uses": np.concatenate(uses)})
+
+    return keys
+
+
+def _shared_windows(min_words: int, sketch: Sketch):
+    """The windows whose key may occur again."""
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _slices(batches):
+            sizes, starts, digests = [], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for text in rows["text"]:
+                low, found = text_windows(text, min_words)
+                at = np.flatnonzero(~sketch.once(low.view(np.int64)))
+                sizes.append(len(at))
+                starts.append(at)
+                digests.append(found[at])
+            ids = rows["id"].repeat(sizes).to_numpy()
+            yield pd.DataFrame({"id": ids, "start": np.concatenate(starts), "digest": np.concatenate(digests).view(np.int64)})
 
-    return run
+    return windows
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50) -> DataFrame:
@@ -94,13 +112,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     kind = docs.schema[key].dataType.simpleString()
     plain = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
-    keys = plain.mapInPandas(_runs(min_words, False), f"id {kind}, key bigint, start int, again boolean")
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again")).where("n > 1 or again")
-    runs = plain.mapInPandas(_runs(min_words, True), f"id {kind}, key bigint, start int, digests array<bigint>")
-    # Stored apart from its grouping, so that adaptive execution can split a key that many documents have.
-    runs = checkpointed(runs.join(checkpointed(shared.select("key")), "key").select("id", "start", "digests"))
-    windows = runs.select("id", "start", F.posexplode("digests").alias("offset", "digest"))
-    windows = windows.select("id", (F.col("start") + F.col("offset")).alias("start"), "digest")
+    keys = plain.mapInPandas(_keys(min_words), "digest bigint, uses int")
+    letters = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sketch = count_min(keys, letters // _LETTERS_PER_KEY)
+    windows = plain.mapInPandas(_shared_windows(min_words, sketch), f"id {kind}, start int, digest bigint")
     place = F.struct("id", "start")
     firsts = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     firsts = checkpointed(firsts.select("digest", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start")))
