@@ -4,8 +4,9 @@ Each stage takes (spark, docs, folder), works on all that the stage before it
 kept, and returns a DataFrame. ``run`` stores every stage's result as Parquet in
 the shared folder, so a lost executor repeats one stage's tasks at most.
 
-The first stage numbers the rows, and later ones name a row by that number, as
-document ids may be missing or repeat.
+The first stage numbers the rows and stores them before anything uses the numbers,
+as another reading may number them differently. Later stages name a row by its
+number, as document ids may be missing or repeat.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ ROW = "_row"
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts, with their row numbers."""
-    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    numbered = f"{new_work_dir(spark, 'numbered')}/rows"
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(numbered)
+    rows = spark.read.parquet(numbered)
     labels = spark.read.parquet(f"{folder}/labels.parquet").join(rows.select("doc_id", ROW), "doc_id")
     return keep_good(rows, labels, ROW)
 
