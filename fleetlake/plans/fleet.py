@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import cleaning, faults, fleet, partitions, quality, sales, service
+from fleetlake.operators import activity, cleaning, faults, fleet, partitions, quality, sales, service
 from fleetlake.plans import state
 from fleetlake.session import new_work_dir, shared_dir, use_utc
 from fleetlake.sources.tables import Feeds
@@ -248,3 +248,13 @@ def open_visit_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.invalid_value_profile(_feeds(spark, folder).telemetry_readings)
+
+
+def active_vehicles_by_period(
+    spark: SparkSession, folder: str, first_date: str = "2026-03-02", last_date: str = "2026-03-29"
+) -> DataFrame:
+    """Vehicles active in the last 1, 7 and 28 days per region, answered from stored daily states."""
+    path = f"{new_work_dir(spark, 'activity')}/states"
+    registry = cleaning.clean_vehicle_registry(_feeds(spark, folder).vehicle_registry, last_date)
+    activity.daily_states(fleet_readings(spark, folder), registry).write.parquet(path)
+    return activity.active_vehicles(spark.read.parquet(path), first_date, last_date)
