@@ -122,13 +122,19 @@ def _nulls_last(columns: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
-def _first_of_key(checked: DataFrame, partition: list[str], order: list[str]) -> DataFrame:
-    """The valid records that ``_mark_duplicates`` would leave as they are."""
-    w = Window.partitionBy(*partition).orderBy(*_nulls_last(order))
-    valid = checked.where(F.col("reject_reason").isNull())
+def _first_of_key(checked: DataFrame, partition: list[str], order: list[str], required: list[str]) -> DataFrame:
+    """The valid records that ``_mark_duplicates`` would leave as they are.
+
+    Only records without a ``required`` value are dropped before the shuffle: a filter on
+    all rules would move below it and parse every value a second time. Valid records sort
+    first, so the first one of a key is valid if any is.
+    """
+    valid = F.col("reject_reason").isNull()
+    w = Window.partitionBy(*partition).orderBy(valid.desc(), *_nulls_last(order))
+    present = checked.dropna(subset=required)
     # One shuffle on the business key serves this window and any later one across business dates.
-    keyed = valid.repartition(*[c for c in partition if c != "business_date"])
-    return keyed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    keyed = present.repartition(*[c for c in partition if c != "business_date"])
+    return keyed.withColumn("_rn", F.row_number().over(w)).where((F.col("_rn") == 1) & valid).drop("_rn")
 
 
 def check_telemetry(raw: DataFrame, epoch_millis: bool = False) -> DataFrame:
@@ -186,7 +192,7 @@ def tag_telemetry(raw: DataFrame, epoch_millis: bool = False) -> DataFrame:
 
 def kept_telemetry(raw: DataFrame) -> DataFrame:
     """Each business date's clean readings."""
-    return _first_of_key(check_telemetry(raw), ["business_date", *TELEMETRY_KEY], TELEMETRY_ORDER)
+    return _first_of_key(check_telemetry(raw), ["business_date", *TELEMETRY_KEY], TELEMETRY_ORDER, ["vin", "event_timestamp"])
 
 
 def check_service_events(raw: DataFrame) -> DataFrame:
@@ -247,7 +253,7 @@ def tag_service_events(raw: DataFrame) -> DataFrame:
 
 def kept_service_events(raw: DataFrame) -> DataFrame:
     """Each business date's clean visits."""
-    return _first_of_key(check_service_events(raw), ["business_date", "service_id"], SERVICE_ORDER)
+    return _first_of_key(check_service_events(raw), ["business_date", "service_id"], SERVICE_ORDER, ["service_id"])
 
 
 def check_vehicles(raw: DataFrame) -> DataFrame:
@@ -284,7 +290,7 @@ def tag_vehicles(raw: DataFrame) -> DataFrame:
 
 def kept_vehicles(raw: DataFrame) -> DataFrame:
     """Each business date's clean registry records."""
-    return _first_of_key(check_vehicles(raw), ["business_date", "vin"], VEHICLE_ORDER)
+    return _first_of_key(check_vehicles(raw), ["business_date", "vin"], VEHICLE_ORDER, ["vin"])
 
 
 def tag_dealers(raw: DataFrame) -> DataFrame:

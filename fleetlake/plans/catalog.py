@@ -248,7 +248,7 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, key: st
     new = rows.where(F.col(key).isin(values)).select(*spark.table(table).columns)
     # By path: an insert into a table overwrites all partitions whatever the writer's options say.
     new.hint("rebalance", key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(
-        _location(spark, table)
+        location_of(spark, table)
     )
     recover_partitions(spark, table)
     kept = {r[0] for r in new.select(key).distinct().collect()}
@@ -285,7 +285,7 @@ def reload_date_slice(spark: SparkSession, stage: DataFrame, table: str, busines
     _overwrite_partition(spark, table, stage.where(F.col("business_date") == F.lit(d)), d)
 
 
-def _location(spark: SparkSession, table: str, partition: str = "") -> str:
+def location_of(spark: SparkSession, table: str, partition: str = "") -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table} {partition}").where("col_name = 'Location'")
     return rows.first().data_type.rstrip("/")
 
@@ -298,21 +298,30 @@ def write_unseen_date(spark: SparkSession, stage: DataFrame, table: str, busines
     started before the switch keep the old folder until the load after next.
     """
     d = check_business_date(business_date)
-    key = f"PARTITION (business_date = {_sql_string(d)})"
+    key = partition_clause({"business_date": d})
     exists = not spark.sql(f"SHOW PARTITIONS {table} {key}").isEmpty()
-    shown = _location(spark, table, key) if exists else ""
-    folders = [f"{_location(spark, table)}/_versions/{version}/business_date={d}" for version in ("a", "b")]
+    shown = location_of(spark, table, key) if exists else ""
+    folders = [f"{location_of(spark, table)}/_versions/{version}/business_date={d}" for version in ("a", "b")]
     folder = folders[shown == folders[0]]
     columns = [c for c in spark.table(table).columns if c != "business_date"]
     stage.where(F.col("business_date") == F.lit(d)).select(*columns).write.mode("overwrite").parquet(folder)
     return folder
 
 
+def partition_clause(values: dict[str, str | None]) -> str:
+    return f"PARTITION ({', '.join(f'{quote(k)} = ' + ('null' if v is None else _sql_string(str(v))) for k, v in values.items())})"
+
+
+def show_partition(spark: SparkSession, table: str, partition: str, folder: str) -> None:
+    """Let a partition consist of the files in ``folder``, from one moment to the next."""
+    spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {_sql_string(folder)}")
+
+
 def show_date(spark: SparkSession, table: str, business_date: str, folder: str) -> None:
     """Let readers of ``table`` see the rows in ``folder`` as the date's only rows, from one moment to the next."""
-    key, location = f"PARTITION (business_date = {_sql_string(check_business_date(business_date))})", _sql_string(folder)
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {key} LOCATION {location}")
-    spark.sql(f"ALTER TABLE {table} {key} SET LOCATION {location}")
+    key = partition_clause({"business_date": check_business_date(business_date)})
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {key} LOCATION {_sql_string(folder)}")
+    show_partition(spark, table, key, folder)
     spark.catalog.refreshTable(table)
 
 

@@ -250,6 +250,13 @@ def invalid_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.invalid_value_profile(_feeds(spark, folder).telemetry_readings)
 
 
+def invalid_text_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlake.operators.invalid_text import invalid_text_patterns as patterns
+
+    feeds = _feeds(spark, folder)
+    return patterns(feeds.telemetry_readings, feeds.service_visits, feeds.vehicle_registry)
+
+
 def active_vehicles_by_period(
     spark: SparkSession, folder: str, first_date: str = "2026-03-02", last_date: str = "2026-03-29"
 ) -> DataFrame:
