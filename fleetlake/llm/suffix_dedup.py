@@ -174,7 +174,8 @@ def _later(windows: DataFrame, min_words: int) -> DataFrame:
     """The windows that have an earlier place, with the document of the first one."""
     place = F.struct("id", "start")
     firsts = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    firsts = firsts.select("digest", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"))
+    # Stored apart from the join, so that adaptive execution can split a window that many documents have.
+    firsts = checkpointed(firsts.select("digest", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start")))
     repeats = windows.join(firsts, "digest").where(place != F.struct("first_id", "first_start"))
     return repeats.select("id", "start", (F.col("start") + min_words).alias("end"), "first_id")
 
