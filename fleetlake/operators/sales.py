@@ -114,3 +114,31 @@ def products_bought_together(clean: DataFrame) -> DataFrame:
         (both / with_b).alias("confidence_b_to_a"),
         (both.cast("double") * total / (with_a.cast("double") * with_b)).alias("lift"),
     )
+
+
+def customer_cohort_retention(clean: DataFrame) -> DataFrame:
+    """Customers of each month of first order who order again in the months after it, and what they spend.
+
+    Lines are first reduced to one row per customer and month. Every month up to
+    the latest one with an order has a row, also if nobody of the cohort ordered.
+    """
+    known = clean.where(F.col("customer_id").isNotNull())
+    spent = known.groupBy("customer_id", month_of("order_date").alias("month")).agg(F.sum(F.col("total_amount").cast("decimal(38,2)")).alias("spent"))
+    cohort = F.min("month").over(Window.partitionBy("customer_id")).alias("cohort_month")
+    later = lambda month: F.months_between(month, "cohort_month").cast("int")
+    active = (
+        spent.select(cohort, "month", "spent")
+        .groupBy("cohort_month", later("month").alias("months_later"))
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.round(F.sum("spent"), 2).cast("double").alias("revenue"))
+    )
+    sizes = active.where("months_later = 0").select("cohort_month", F.col("active_customers").alias("cohort_size"))
+    last = known.agg(F.max(month_of("order_date"))).scalar()
+    months = sizes.withColumn("months_later", F.explode(F.sequence(F.lit(0), later(last))))
+    return (
+        months.join(active, ["cohort_month", "months_later"], "left")
+        .fillna(0, ["active_customers", "revenue"])
+        .select(
+            "cohort_month", "months_later", "cohort_size", "active_customers",
+            (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue",
+        )
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import activity, cleaning, faults, fleet, partitions, quality, sales, service
+from fleetlake.operators import activity, cleaning, faults, fleet, partitions, quality, sales, service, vehicles, workshop
 from fleetlake.plans import state
 from fleetlake.session import new_work_dir, shared_dir, use_utc
 from fleetlake.sources.tables import Feeds
@@ -257,6 +257,27 @@ def invalid_text_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return patterns(feeds.telemetry_readings, feeds.service_visits, feeds.vehicle_registry)
 
 
+def dealer_workshop_occupancy(spark: SparkSession, folder: str, end: str = READINGS_END) -> DataFrame:
+    return workshop.dealer_workshop_occupancy(service_visit_current_state(spark, folder), end)
+
+
+def vehicle_current_status(spark: SparkSession, folder: str) -> DataFrame:
+    visits = service_visit_current_state(spark, folder)
+    return vehicles.vehicle_current_status(fleet_readings(spark, folder), visits, _models(spark, folder))
+
+
+def sensor_wear_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicles.sensor_wear_trends(fleet_readings(spark, folder))
+
+
+def maintenance_due_forecast(spark: SparkSession, folder: str, interval_km: int = 15_000) -> DataFrame:
+    return vehicles.maintenance_due_forecast(fleet_readings(spark, folder), service_visit_current_state(spark, folder), interval_km)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.customer_cohort_retention(clean_sales(spark, folder))
+
+
 def active_vehicles_by_period(
     spark: SparkSession, folder: str, first_date: str = "2026-03-02", last_date: str = "2026-03-29"
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators.fingerprints import changed_groups
 from fleetlake.plans import backfill, catalog, jobs
 from fleetlake.plans.erasure import erase_vehicles
+from fleetlake.plans.restatement import restate_vehicle_attributes
 from fleetlake.schemas import CURATED_TABLES, PUBLISHED_TABLES
 from fleetlake.sources.partitioned import DATE_FIRST, list_dates, scan_partitioned_parquet, write_curated_parquet
 from fleetlake.sources.sales_csv import read_large_sales_csv, read_sales_csv
@@ -96,6 +97,37 @@ def test_erased_vehicle_leaves_no_row(spark, area, tmp_path):
     assert all(b == a for name in ("unknown", "V1") for b, a in counts[name].values())
 
 
+def test_registry_corrections_reach_earlier_dates(spark, area, tmp_path):
+    before = tables(spark, area / "curated")
+    for name, rows in before.items():
+        spec = next(s for s in CURATED_TABLES if s.name == name)
+        for day in DATES:
+            write_curated_parquet(rows, str(tmp_path / name), spec, day)
+    files = lambda: {f for f in tmp_path.rglob("*.parquet")}
+    attributes = "vin string, model string, model_year int, powertrain string, production_plant string, warranty_start_date date, customer_region string"
+    now = [("V0", "A/B", 2020), ("V1", "Solo", 2023), ("V2", "New", None)]  # V1 is corrected, V2 was unknown
+    vehicles = spark.createDataFrame([(*v, None, None, None, None) for v in now], attributes)
+    dealers = spark.createDataFrame([("D1", "One", None, "EMEA", None)], "dealer_id string, dealer_name string, country string, region string, dealer_tier string")
+    found = {r.business_date: r for r in restate_vehicle_attributes(spark, str(tmp_path), vehicles, dealers).collect()}
+    readings = before["vehicle_health_enriched"].collect()
+    for day in DATES:
+        own = [r for r in readings if r.business_date == day]
+        changed = [r.vin for r in own if r.vin != "V0"]
+        row = found[day]
+        assert (row.reading_count, row.changed_reading_count, row.changed_vehicle_count) == (len(own), len(changed), len(set(changed)))
+    after = tables(spark, tmp_path)
+    same = lambda r: str(sorted((k, v) for k, v in r.asDict().items() if k not in ("model", "model_year")))
+    restated = after["vehicle_health_enriched"].collect()
+    assert sorted(map(same, restated)) == sorted(map(same, readings))
+    assert {(r.vin, r.model, r.model_year) for r in restated} == set(now)
+    assert {(r.model, r.model_year) for r in after["daily_vehicle_health_summary"].collect()} == {v[1:] for v in now}
+    assert {(r.model, r.model_year) for r in after["service_kpi_summary"].collect()} == {v[1:] for v in now}
+    assert sum(r.summary_rows_after for r in found.values()) == after["daily_vehicle_health_summary"].count()
+    stored = files()
+    again = restate_vehicle_attributes(spark, str(tmp_path), vehicles, dealers).collect()
+    assert {r.changed_reading_count for r in again} == {0} and files() == stored
+
+
 def test_one_changed_value_is_found(spark, area):
     db, out, curated = f"changed_{uuid.uuid4().hex[:8]}", str(area / "changed"), str(area / "curated")
     jobs.publish_catch_up(spark, curated, out, db)
