@@ -48,7 +48,9 @@ def shard_documents(
     )
     groups = checkpointed(groups)
     classes = groups.groupBy("size_class").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
-    histogram = sorted(((r.size_class, r.n, r.bytes / r.n) for r in classes.collect()), reverse=True)
+    # By its largest size a class never overfills a shard; by its mean size shards come out equal.
+    sizes = ((r.size_class, r.n, r.size_class if capacity else r.bytes / r.n) for r in classes.collect())
+    histogram = sorted(sizes, reverse=True)
     if not histogram:
         return rows.select(key, "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("bigint").alias("slot"))
     places = best_fit(histogram, capacity) if capacity else equal_shards(histogram, shards)

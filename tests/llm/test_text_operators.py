@@ -107,7 +107,7 @@ def test_shards_are_nearly_equal_and_no_fuller_than_asked(spark):
     sizes = shard_documents(many, shards=7).groupBy("shard").sum("size").toPandas()["sum(size)"]
     assert len(sizes) == 7 and sizes.max() < 1.02 * sizes.min()
     filled = shard_documents(many, capacity=20_000).groupBy("shard").sum("size").toPandas()["sum(size)"]
-    assert filled.max() <= 20_100 and len(filled) <= sizes.sum() // 20_000 + 1
+    assert filled.max() <= 20_000 and len(filled) <= sizes.sum() // 20_000 + 1
 
 
 def test_mix_meets_targets(spark):
