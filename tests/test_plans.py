@@ -37,3 +37,10 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_no_python_evaluation(spark, small_dir, module, name):
     text = plan_text(getattr(module, name)(spark, small_dir))
     assert not any(node in text for node in PYTHON_NODES), name
+
+
+def test_readings_are_parsed_once(spark, small_dir):
+    """A filter on all rules would move below the shuffle and parse each sensor value there as well."""
+    plan = fleet.fleet_readings(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("battery_voltage" in line for line in filters)
