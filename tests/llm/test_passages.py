@@ -35,3 +35,11 @@ def test_every_text_keeps_a_copy(spark):
     rows = repeated_passages(docs).collect()
     assert {(r.doc_id, n) for r in rows for n in range(r.start_word, r.end_word)} == marked(texts)
     assert all(r.n_words == r.end_word - r.start_word and r.first_id <= r.doc_id for r in rows)
+
+
+def test_odd_rows(spark):
+    text = " ".join(words(7, 60))
+    rows = [(1, None), (2, ""), (3, text), (3, text), (None, text), (4, text)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert [tuple(r) for r in repeated_passages(docs).collect()] == [(4, 0, 60, 60, 3)]
+    assert repeated_passages(docs.where("doc_id < 3")).isEmpty() and repeated_passages(docs.limit(0)).isEmpty()
