@@ -70,3 +70,9 @@ def test_a_rerun_replaces_whole_dates(spark, tmp_path):
     again, fresh = curated(spark, tmp_path / "again"), curated(spark, tmp_path / "fresh")
     assert again == fresh
     assert len(again["vehicle_telemetry_clean"]) == 1
+
+
+def test_no_task_parses_two_members_while_others_have_none(spark, tmp_path):
+    paths = [archive(tmp_path, day, GOOD) for day in ("10", "11", "12", "13", "14", "15", "16")]
+    tasks = read_archive_records(spark, paths, ("telemetry",)).select(F.spark_partition_id()).distinct().count()
+    assert tasks == len(paths)
