@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.session import checkpointed
+
 DEFAULT_BUCKET_SECONDS = 3600
 
 
@@ -44,14 +46,15 @@ def running_max(
         }
     )
     upper = 0 if inclusive else -1
+    # Read twice below: stored, so that what leads to these rows runs once.
+    staged = checkpointed(staged)
     within = Window.partitionBy(*keys, "_bucket").orderBy("_t_us").rangeBetween(Window.unboundedPreceding, upper)
-    staged = staged.withColumn("_within", F.max("_val").over(within))
-
     per_bucket = staged.groupBy(*keys, "_bucket").agg(F.max("_val").alias("_bucket_max"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.withColumn("_carry", F.max("_bucket_max").over(earlier)).select(
         *[F.col(k).alias(f"_ck_{k}") for k in keys], F.col("_bucket").alias("_ck_bucket"), "_carry"
     )
+    staged = staged.withColumn("_within", F.max("_val").over(within))
     cond = [staged[k].eqNullSafe(carry[f"_ck_{k}"]) for k in keys] + [staged["_bucket"] == carry["_ck_bucket"]]
     joined = staged.join(carry, cond, "left")
     return joined.withColumn(out_col, F.greatest(F.col("_within"), F.col("_carry"))).drop(
