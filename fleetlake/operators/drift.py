@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.session import checkpointed
+
 MAX_NULL_RISE = 0.10
 MAX_SHIFT = 0.20
 
@@ -20,7 +22,7 @@ def feed_drift(
     value). Readings are counted by value once; a date's counts then serve the
     date itself and those after it.
     """
-    counts = (
+    counts = checkpointed(
         readings.select("business_date", *(F.col(c).cast("double").alias(c) for c in sensors))
         .unpivot("business_date", list(sensors), "sensor_name", "value")
         .groupBy("business_date", "sensor_name", "value")
@@ -28,7 +30,7 @@ def feed_drift(
     )
     # One row per date: a window over all of them stays small.
     after = Window.orderBy("business_date").rowsBetween(1, dates_before)
-    serves = readings.select("business_date").distinct().select("business_date", F.collect_list("business_date").over(after).alias("later"))
+    serves = counts.select("business_date").distinct().select("business_date", F.collect_list("business_date").over(after).alias("later"))
     serves = serves.select("business_date", F.explode(F.concat(F.array("business_date"), "later")).alias("date"))
     own = F.col("date") == F.col("business_date")
     sides = (
