@@ -44,3 +44,8 @@ def test_readings_are_parsed_once(spark, small_dir):
     plan = fleet.fleet_readings(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("battery_voltage" in line for line in filters)
+
+
+def test_readings_are_not_computed_again_for_each_use(spark, small_dir):
+    for name in ("odometer_regressions", "trip_sessions"):
+        assert "parquet" not in plan_text(getattr(fleet, name)(spark, small_dir)).lower(), name
