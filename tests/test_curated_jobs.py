@@ -193,6 +193,14 @@ def test_sales_export_is_read_by_many_tasks(spark, tmp_path):
     assert jobs.sync_sales_export(spark, gone, clean, db).isEmpty()
 
 
+def test_records_of_an_export_are_split_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "export.csv").write_text('order_id,customer_id,product_name,quantity,unit_price,order_date\n1,C,P,2,1.50,2026-03-01\n')
+    plans, store = [], jobs.checkpointed
+    monkeypatch.setattr(jobs, "checkpointed", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or store(df))
+    assert jobs.sync_sales_export(spark, str(tmp_path / "export.csv"), str(tmp_path / "clean"), f"once_{uuid.uuid4().hex[:8]}").count() == 1
+    assert plans[0].count("from_csv") == 1
+
+
 def test_an_open_quote_is_an_error(spark, tmp_path):
     (tmp_path / "torn.csv").write_text('a,b\n"1,2\n3,4\n')  # deliberately corrupted for the test
     with pytest.raises(UnclosedQuote):
