@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from fleetlake.operators.service import dealer_repeat_visits
 from fleetlake.operators.vehicles import maintenance_due_forecast, sensor_wear_trends, vehicle_current_status
 from fleetlake.operators.workshop import dealer_workshop_occupancy
 from fleetlake.schemas import SENSOR_COLUMNS
@@ -102,3 +103,24 @@ def test_workshop_occupancy_equals_minute_by_minute_count(spark):
     assert found == {k: (max(map(hours.count, hours)), len(hours)) for k, hours in wanted.items()}
     (day,) = dealer_workshop_occupancy(visits(spark, rows[:4]), "2026-03-06 00:00:00").collect()
     assert (day.visit_count, day.peak_count, day.occupied_hours) == (2, 1, 16.0)
+
+
+def test_repeat_visits_equal_all_pairs_of_visits(spark):
+    chance, start = random.Random(5), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(400):
+        opened = start + dt.timedelta(hours=12 * chance.randrange(200))
+        closed = chance.choice([None, opened, opened + dt.timedelta(hours=12 * chance.randrange(9))])
+        rows.append((str(i), f"V{i % 9}", chance.choice(["D", "E", None]), opened, closed, chance.choice("AB"), chance.choice(["CLOSED", "OPEN"])))
+    schema = "service_id string, vin string, dealer_id string, service_open_timestamp timestamp, service_close_timestamp timestamp, service_type string, service_status string"
+    for days in (1, 3):
+        found = dealer_repeat_visits(spark.createDataFrame(rows, schema), days)
+        assert "sequence(" not in found._jdf.queryExecution().optimizedPlan().toString()  # no row for each day of a window
+        want = {}
+        for i, vin, dealer, _, closed, kind, status in rows:
+            if dealer and closed and status == "CLOSED":
+                later = any(r[0] != i and r[1:3] == (vin, dealer) and closed <= r[3] <= closed + dt.timedelta(days=days) for r in rows)
+                want.setdefault((dealer, kind), []).append((later, vin))
+        assert {tuple(r) for r in found.collect()} == {
+            (*k, len(v), sum(x for x, _ in v), len({vin for x, vin in v if x})) for k, v in want.items()
+        }
