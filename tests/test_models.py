@@ -40,3 +40,14 @@ def test_failing_sensor_gets_the_top_anomaly_score(spark):
     scored = models.sensor_anomaly_scores(readings, vehicles).orderBy("anomaly_score", ascending=False).collect()
     assert scored[0].vin == "V9" and scored[0].top_sensor == "oil_pressure_kpa" and scored[0].is_anomaly
     assert sum(r.is_anomaly for r in scored) == 1
+
+
+def test_anomaly_scores_copy_no_reading_per_sensor(spark):
+    # Made-up readings of one known model and of vehicles without one.
+    sensors = ", ".join(f"{s} double" for s in models.ANOMALY_SENSORS)
+    rows = [(v, dt.datetime(2026, 3, 1, 8, i), None, float(k * 10 + i), *[None] * 6) for k, v in enumerate("AB") for i in range(5)]
+    readings = spark.createDataFrame(rows, f"vin string, event_timestamp timestamp, dtc_code string, {sensors}")
+    scored = models.sensor_anomaly_scores(readings, spark.createDataFrame([("A", "M")], "vin string, model string"))
+    assert "Expand" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r.vin, r.event_timestamp.minute): (r.model, round(r.anomaly_score * models.MAD_TO_SIGMA, 6)) for r in scored.collect()}
+    assert got == {(v, i): (m, float(abs(i - 2))) for v, m in (("A", "M"), ("B", None)) for i in range(5)}
