@@ -184,8 +184,8 @@ class TelemetryIngest:
             new = _not_stored(cleaned, _earlier(spark, self.paths.readings, batch_id, span[0], span[1]))
             new = new.select(*FLEET_COLUMNS).persist()
             folder = f"batch_id={batch_id}"
-            # Cluster by the folder key first: one file per event date and batch, not one per task.
-            new.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(
+            # Few files per event date, and no task that must sort all readings of a busy one.
+            new.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(
                 f"{self.paths.readings}/{folder}"
             )
             hourly_partials(new).write.mode("overwrite").parquet(f"{self.paths.hourly_parts}/{folder}")
