@@ -7,9 +7,9 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from fleetlake.operators import cleaning
+from fleetlake.operators import cleaning, service
 from fleetlake.plans import backfill, jobs
-from fleetlake.schemas import CURATED_TABLES
+from fleetlake.schemas import CURATED_TABLES, RAW_VEHICLE_COLUMNS
 from fleetlake.sources.archive import read_archive_records
 from fleetlake.sources.partitioned import scan_partitioned_parquet
 
@@ -76,3 +76,21 @@ def test_no_task_parses_two_members_while_others_have_none(spark, tmp_path):
     paths = [archive(tmp_path, day, GOOD) for day in ("10", "11", "12", "13", "14", "15", "16")]
     tasks = read_archive_records(spark, paths, ("telemetry",)).select(F.spark_partition_id()).distinct().count()
     assert tasks == len(paths)
+
+
+def test_records_of_one_member_are_cleaned_by_several_tasks(spark, tmp_path):
+    path = archive(tmp_path, "15", "".join(f"V{i},2026-03-15 10:00:00,P0001,HIGH,DE\n" for i in range(200)) + "V,short\n")
+    readings = jobs.archive_dataset(spark, path, "telemetry", "2026-03-15")
+    assert readings.select(F.spark_partition_id()).distinct().count() > 1
+    fits = readings.where("record_text is null").select("vin", "country", "odometer_km").collect()
+    assert sorted(map(tuple, fits)) == sorted((f"V{i}", "DE", None) for i in range(200))
+
+
+def test_later_registry_versions_leave_earlier_dates_alone(spark):
+    columns = [c for c in RAW_VEHICLE_COLUMNS if c not in ("business_date", "source_file", "vin", "model")]
+    sent = [("2026-03-10", "A"), ("2026-03-12", "B"), ("2026-03-14", "C")]
+    raw = spark.createDataFrame([(d, "v.csv", "V1", m) for d, m in sent], "business_date string, source_file string, vin string, model string")
+    raw = raw.withColumns({c: F.lit(None).cast("string") for c in columns})
+    history = service.vehicle_registry_history(raw)
+    found = backfill.history_by_date(history, "2026-03-11", "2026-03-13").select("business_date", "model").collect()
+    assert sorted(map(tuple, found)) == [("2026-03-11", "A"), ("2026-03-12", "B"), ("2026-03-13", "B")]
