@@ -205,3 +205,9 @@ def test_an_open_quote_is_an_error(spark, tmp_path):
     (tmp_path / "torn.csv").write_text('a,b\n"1,2\n3,4\n')  # deliberately corrupted for the test
     with pytest.raises(UnclosedQuote):
         csv_records(spark, str(tmp_path / "torn.csv"))
+
+
+def test_only_rejects_are_stored_as_received(spark):
+    rows = [(1, ("a",), None), (2, ("b",), "duplicate")]
+    tagged = spark.createDataFrame(rows, "id int, _raw struct<text: string>, reject_reason string")
+    assert {r.id: r._raw and r._raw.text for r in backfill.store_tagged(tagged).collect()} == {1: None, 2: "b"}
