@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from fleetlake.operators.cleaning import TELEMETRY_KEY, kept_telemetry, valid_readings
-from fleetlake.operators.fleet import FLEET_COLUMNS, first_delivery
+from fleetlake.operators.cleaning import TELEMETRY_KEY
+from fleetlake.operators.fleet import FLEET_COLUMNS, fleet_readings
 from fleetlake.schemas import RAW_TELEMETRY_COLUMNS, all_text
 from fleetlake.sources.partitioned import path_exists
 
@@ -178,7 +178,7 @@ class TelemetryIngest:
         spark = batch.sparkSession
         # Reused by the span, the anti-join and three writes within this batch;
         # a lost block is recomputed from the batch's own input files.
-        cleaned = first_delivery(valid_readings(kept_telemetry(batch))).persist()
+        cleaned = fleet_readings(batch).persist()
         try:
             span = cleaned.agg(F.min("event_date"), F.max("event_date")).first()
             new = _not_stored(cleaned, _earlier(spark, self.paths.readings, batch_id, span[0], span[1]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from fleetlake.operators.fleet import fleet_readings
 from fleetlake.schemas import RAW_TELEMETRY_COLUMNS, all_text
 from fleetlake.streaming.telemetry import StreamPaths, TelemetryIngest, ingested_readings
 
@@ -21,3 +22,21 @@ def test_readings_of_a_busy_date_are_written_by_several_tasks(spark, tmp_path):
         spark.conf.set(size, before)
     assert len(list((tmp_path / "readings" / "batch_id=0" / "event_date=2026-03-02").glob("*.parquet"))) > 1
     assert ingested_readings(spark, paths).count() == 4000
+
+
+def reading(**fields):
+    sent = {"source_file": "t.csv", "vin": "V1", "event_timestamp": "2026-03-02 08:00:00", "severity": "CRITICAL", "country": "DE"}
+    return tuple({**sent, **fields}.get(c) for c in RAW_TELEMETRY_COLUMNS)
+
+
+def test_first_copies_are_found_in_one_pass(spark):
+    rows = [
+        reading(business_date="2026-03-02", odometer_km="far"),
+        reading(business_date="2026-03-04", odometer_km="1"),
+        reading(business_date="2026-03-03", odometer_km="3"),
+        reading(business_date="2026-03-03", odometer_km="2"),
+    ]
+    found = fleet_readings(spark.createDataFrame(rows, all_text(*RAW_TELEMETRY_COLUMNS)))
+    assert [(r.business_date, r.odometer_km) for r in found.collect()] == [("2026-03-03", 2.0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(line.strip(" :+-").startswith("Window [") for line in plan.splitlines()) == 1
