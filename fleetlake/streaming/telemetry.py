@@ -86,6 +86,12 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(StructType.fromDDL(READINGS_DDL)).option("basePath", path).parquet(f"{path}/batch_id=*/event_date=*")
 
 
+def _stored_by(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """Readings stored by one batch, which may be none."""
+    schema = StructType.fromDDL(READINGS_DDL)
+    return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch_id={batch_id}")
+
+
 def _earlier(spark: SparkSession, path: str, batch_id: int, first_day, last_day) -> DataFrame | None:
     """Readings stored by earlier batches whose event date lies in [first_day, last_day].
 
@@ -176,18 +182,19 @@ class TelemetryIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Reused by the span, the anti-join and three writes within this batch;
-        # a lost block is recomputed from the batch's own input files.
+        # Reused by the span and the anti-join within this batch; a lost block
+        # is recomputed from the batch's own input files.
         cleaned = fleet_readings(batch).persist()
         try:
             span = cleaned.agg(F.min("event_date"), F.max("event_date")).first()
             new = _not_stored(cleaned, _earlier(spark, self.paths.readings, batch_id, span[0], span[1]))
-            new = new.select(*FLEET_COLUMNS).persist()
             folder = f"batch_id={batch_id}"
             # Few files per event date, and no task that must sort all readings of a busy one.
-            new.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(
+            new.select(*FLEET_COLUMNS).hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(
                 f"{self.paths.readings}/{folder}"
             )
+            # The derived outputs need few columns, so they read the stored readings.
+            new = _stored_by(spark, self.paths.readings, batch_id)
             hourly_partials(new).write.mode("overwrite").parquet(f"{self.paths.hourly_parts}/{folder}")
             alert_partials(new).write.mode("overwrite").parquet(f"{self.paths.alert_parts}/{folder}")
             mine = spark.read.parquet(f"{self.paths.alert_parts}/{folder}").select("event_date").distinct()
@@ -198,7 +205,6 @@ class TelemetryIngest:
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("event_date").parquet(self.paths.alerts)
             )
-            new.unpersist()
         finally:
             cleaned.unpersist()
 

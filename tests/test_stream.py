@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from fleetlake.operators.fleet import fleet_readings
 from fleetlake.schemas import RAW_TELEMETRY_COLUMNS, all_text
+from fleetlake.streaming import telemetry
 from fleetlake.streaming.telemetry import StreamPaths, TelemetryIngest, ingested_readings
 
 
@@ -40,3 +41,13 @@ def test_first_copies_are_found_in_one_pass(spark):
     assert [(r.business_date, r.odometer_km) for r in found.collect()] == [("2026-03-03", 2.0)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert sum(line.strip(" :+-").startswith("Window [") for line in plan.splitlines()) == 1
+
+
+def test_alerts_are_derived_from_stored_readings(spark, tmp_path, monkeypatch):
+    files, derive = [], telemetry.alert_partials
+    monkeypatch.setattr(telemetry, "alert_partials", lambda readings: files.append(readings.inputFiles()) or derive(readings))
+    ingest = TelemetryIngest(StreamPaths(str(tmp_path)))
+    for batch in range(2):  # the second one holds nothing new
+        ingest(spark.createDataFrame([reading(business_date=f"2026-03-0{batch + 2}")], all_text(*RAW_TELEMETRY_COLUMNS)), batch)
+    assert len(files[0]) == 1 and "/readings/batch_id=0/" in files[0][0]
+    assert [r.critical_count for r in telemetry.critical_alerts(spark, StreamPaths(str(tmp_path))).collect()] == [1]
